@@ -10,6 +10,7 @@ timestamps written with microseconds and their UTC offset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -28,13 +29,22 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    *,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    max_records_per_file: int | None = None,
+) -> None:
     """Write ``df`` as CSV part files with a header line each, replacing ``path``.
 
     No index column is written; the columns are exactly those of ``df`` in
-    order.
+    order. ``max_records_per_file`` bounds the size of each part file.
     """
     writer = df.write.mode(mode).options(**_COMMON)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -78,3 +88,29 @@ def read_csv_inferred(spark: SparkSession, path: str, *, multi_line: bool = True
         .option("inferSchema", "true")
         .csv(path)
     )
+
+
+def with_file_positions(df: DataFrame, file_col: str = "_row_file", index_col: str = "_row_index") -> DataFrame:
+    """Attach (file name, position in file) to rows of an unsplit file scan.
+
+    CSV has no row-index metadata column, but a scan with ``multiLine`` reads
+    each file whole and in order inside one task, so counting rows per file
+    within a partition gives each row its physical position. The pair is a
+    stable row key for files that carry none; it needs no shuffle.
+    """
+    import pyarrow as pa
+
+    scanned = df.select("*", F.col("_metadata.file_name").alias(file_col))
+    schema = T.StructType(scanned.schema.fields + [T.StructField(index_col, T.LongType(), False)])
+
+    def number(batches):
+        seen: dict[str, int] = {}
+        for batch in batches:
+            names = batch.column(file_col).to_pandas()
+            within = names.groupby(names, sort=False).cumcount().to_numpy()
+            base = names.map(seen).fillna(0).to_numpy().astype("int64")
+            for name, count in names.value_counts(sort=False).items():
+                seen[name] = seen.get(name, 0) + int(count)
+            yield batch.append_column(index_col, pa.array(base + within, pa.int64()))
+
+    return scanned.mapInArrow(number, schema)
