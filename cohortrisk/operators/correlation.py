@@ -19,7 +19,8 @@ from cohortrisk.spec import FEATURES, LABEL
 
 
 def _clamp(c: Column) -> Column:
-    return F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c))
+    """Clip rounding overshoot to [-1, 1]; NULL stays NULL (``greatest`` would skip it)."""
+    return F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str] = FEATURES + (LABEL,)) -> DataFrame:
