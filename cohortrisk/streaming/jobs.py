@@ -52,12 +52,11 @@ def file_stream(
     return reader.parquet(path)
 
 
-def _trigger(writer, available_now: bool, once: bool):
-    if once:
-        return writer.trigger(once=True)
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime="10 seconds")
+def _trigger(writer, interval: str | None):
+    """``availableNow`` (process what has landed, then stop) unless an interval is given."""
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_request_scoring(
@@ -68,8 +67,7 @@ def start_request_scoring(
     checkpoint_path: str,
     *,
     with_band: bool = False,
-    available_now: bool = True,
-    once: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Score a request stream into a Parquet folder, appending each request once."""
     scored = scoring.score_requests(requests, scorer, text, with_band=with_band)
@@ -79,7 +77,7 @@ def start_request_scoring(
         .option("path", output_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    return _trigger(writer, available_now, once).start()
+    return _trigger(writer, interval).start()
 
 
 def _write_batch(encoded_path: str, quarantine_path: str):
@@ -103,14 +101,13 @@ def start_record_encoding(
     quarantine_path: str,
     checkpoint_path: str,
     *,
-    available_now: bool = True,
-    once: bool = False,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Encode a record stream into the encoded table and the quarantine table."""
     writer = records.writeStream.foreachBatch(_write_batch(encoded_path, quarantine_path)).option(
         "checkpointLocation", checkpoint_path
     )
-    return _trigger(writer, available_now, once).start()
+    return _trigger(writer, interval).start()
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -40,6 +40,12 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def scratch() -> str:
+    """A new folder for one test's files, never reused."""
+    return tempfile.mkdtemp(prefix="cohortrisk-scratch-")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
