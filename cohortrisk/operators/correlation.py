@@ -1,19 +1,18 @@
 """Pearson correlations of encoded columns.
 
-All pairs come out of a single global aggregate of ``covar_pop`` and
-``stddev_pop`` (numerically stable running moments), so the input is read
-once and each task sends one partial row to the final aggregate. A constant
-column has zero deviation; ``try_divide`` turns that into NULL instead of the
+All pairs come out of a single global aggregate, so the input is read once
+and each task sends one partial row to the final aggregate. A constant
+column has zero variance and gets a NULL correlation, instead of the
 division error that ANSI mode raises for ``corr``.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortrisk.spec import FEATURES, LABEL
 
@@ -23,25 +22,84 @@ def _clamp(c: Column) -> Column:
     return F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+
+
+def _integral(df: DataFrame, cols: Sequence[str]) -> bool:
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return all(isinstance(types[c], _INTEGRAL) for c in cols)
+
+
+class _Moments:
+    """One global aggregate of the second moments of ``cols``, then one row per pair.
+
+    Integer codes use exact integer sums (count, sum x, sum x*y), which cost
+    one multiply-add per pair and row; the final products are taken in
+    38-digit decimals, so the covariances are exact before the last
+    division. Fractional columns use Spark's running ``covar_pop`` and
+    ``stddev_pop``, which do not lose precision when a mean is large.
+    The per-pair arithmetic runs on the unpivoted pair table, one small
+    expression per row, so the generated code stays small.
+    """
+
+    def __init__(self, df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]):
+        self.cols = list(cols)
+        self.exact = _integral(df, self.cols)
+        self.idx = {c: i for i, c in enumerate(self.cols)}
+        self.pairs = list(pairs)
+        wanted = {self._key(a, b) for a, b in pairs} | {(c, c) for c in self.cols}
+        if self.exact:
+            x = {c: F.col(c).cast("long") for c in self.cols}
+            aggs = [F.sum(x[c]).alias(f"_s_{self.idx[c]}") for c in self.cols]
+            aggs += [F.sum(x[a] * x[b]).alias(self._name(a, b)) for a, b in sorted(wanted)]
+        else:
+            x = {c: F.col(c).cast("double") for c in self.cols}
+            aggs = [
+                (F.var_pop(x[a]) if a == b else F.covar_pop(x[a], x[b])).alias(self._name(a, b)) for a, b in sorted(wanted)
+            ]
+        self.stats = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
+
+    def _key(self, a: str, b: str) -> tuple[str, str]:
+        return (a, b) if self.idx[a] <= self.idx[b] else (b, a)
+
+    def _name(self, a: str, b: str) -> str:
+        i, j = sorted((self.idx[a], self.idx[b]))
+        return f"_m_{i}_{j}"
+
+    def pair_table(self, names: tuple[str, str]) -> DataFrame:
+        """One row per requested pair: the two names, the row count and corr."""
+        cells = []
+        for a, b in self.pairs:
+            fields = [F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(self._name(a, b)).alias("ab")]
+            fields += [F.col(self._name(a, a)).alias("aa"), F.col(self._name(b, b)).alias("bb")]
+            if self.exact:
+                fields += [F.col(f"_s_{self.idx[a]}").alias("sa"), F.col(f"_s_{self.idx[b]}").alias("sb")]
+            cells.append(F.struct(*fields))
+        long = self.stats.select("_n", F.explode(F.array(*cells)).alias("p")).select("_n", "p.*")
+        if self.exact:
+            d = "decimal(38,0)"
+            n = F.col("_n").cast(d)
+
+            def cov(q: str, u: str, v: str) -> Column:
+                return (n * F.col(q).cast(d) - F.col(u).cast(d) * F.col(v).cast(d)).cast("double")
+
+            cab, vaa, vbb = cov("ab", "sa", "sb"), cov("aa", "sa", "sa"), cov("bb", "sb", "sb")
+        else:
+            cab, vaa, vbb = F.col("ab"), F.col("aa"), F.col("bb")
+        same = F.col("a") == F.col("b")
+        value = F.when(same & (vaa > 0), F.lit(1.0)).when(
+            ~same & (vaa > 0) & (vbb > 0), _clamp(cab / F.sqrt(vaa * vbb))
+        )
+        return long.select(
+            F.col("a").alias(names[0]), F.col("b").alias(names[1]), value.cast("double").alias("corr"), F.col("_n")
+        )
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str] = FEATURES + (LABEL,)) -> DataFrame:
     """All ordered pairs: feature_a, feature_b, corr (NULL for a constant column or no rows)."""
     cols = list(columns)
-    sd = {c: f"_sd_{i}" for i, c in enumerate(cols)}
-    cov = {(a, b): f"_cov_{i}_{j}" for (i, a), (j, b) in combinations(list(enumerate(cols)), 2)}
-    stats = df.agg(
-        *[F.stddev_pop(F.col(c).cast("double")).alias(sd[c]) for c in cols],
-        *[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(name) for (a, b), name in cov.items()],
-    )
-    cells = []
-    for a in cols:
-        for b in cols:
-            if a == b:
-                value = F.when(F.col(sd[a]) > 0, F.lit(1.0))
-            else:
-                name = cov[(a, b)] if (a, b) in cov else cov[(b, a)]
-                value = _clamp(F.try_divide(F.col(name), F.col(sd[a]) * F.col(sd[b])))
-            cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value.cast("double").alias("corr")))
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.feature_a", "c.feature_b", "c.corr")
+    m = _Moments(df, cols, [(a, b) for a in cols for b in cols])
+    return m.pair_table(("feature_a", "feature_b")).drop("_n")
 
 
 def corr_with(
@@ -53,22 +111,9 @@ def corr_with(
     the same aggregate.
     """
     cols = [c for c in columns if c != target] + [target]
-    sd_t = F.stddev_pop(F.col(target).cast("double"))
-    stats = df.agg(
-        sd_t.alias("_sd_t"),
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{i}") for i, c in enumerate(cols)],
-        *[F.covar_pop(F.col(c).cast("double"), F.col(target).cast("double")).alias(f"_cov_{i}") for i, c in enumerate(cols)],
-        F.count(F.lit(1)).alias("_rows"),
-    )
-    cells = []
-    for i, c in enumerate(cols):
-        if c == target:
-            value = F.when(F.col("_sd_t") > 0, F.lit(1.0))
-        else:
-            value = _clamp(F.try_divide(F.col(f"_cov_{i}"), F.col(f"_sd_{i}") * F.col("_sd_t")))
-        cells.append(F.struct(F.lit(c).alias("feature"), value.cast("double").alias("corr")))
-    out = stats.select(F.explode(F.array(*cells)).alias("c"), "_rows").select("c.feature", "c.corr", "_rows")
-    return out.withColumnRenamed("_rows", rows_as) if rows_as else out.drop("_rows")
+    m = _Moments(df, cols, [(c, target) for c in cols])
+    out = m.pair_table(("feature", "_target")).drop("_target")
+    return out.withColumnRenamed("_n", rows_as) if rows_as else out.drop("_n")
 
 
 def rank_correlations(corr: DataFrame) -> DataFrame:

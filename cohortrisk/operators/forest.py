@@ -62,7 +62,9 @@ def forest_pipeline(
 
     ``max_depth`` 5 is MLlib's default; MLlib rejects depths above 30, which
     loses nothing here since eight coded features allow at most nine splits
-    on a path.
+    on a path. Node ids are cached with the rows (and checkpointed to the
+    session's checkpoint folder every ten levels), so deep trees are not
+    re-traversed for every row on every level.
     """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     params = dict(
@@ -74,6 +76,8 @@ def forest_pipeline(
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         predictionCol="_prediction",
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     if weight_col:
         params["weightCol"] = weight_col

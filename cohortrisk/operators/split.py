@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.spec import LABEL
-from cohortrisk.workspace import checkpoint_root
+from cohortrisk.workspace import materialize
 
 DRAW_BITS = 53
 DRAW_SPAN = 1 << DRAW_BITS
@@ -331,17 +331,17 @@ def nested_split(
     """Stratified test holdout, then an unstratified validation cut of the rest.
 
     The validation cut uses its own salt, so it is independent of the test
-    cut. The test assignment is checkpointed to the session's checkpoint
-    folder before the second cut, which scans it twice more; that cuts the
-    lineage and keeps a lost executor from recomputing the first ranking.
+    cut. The test assignment is written as a table in the session's shared
+    checkpoint folder before the second cut, which scans it twice more; that
+    cuts the lineage and keeps a lost executor from recomputing the first
+    ranking.
     """
     counts = stratum_counts(df, F.col(stratum))
     q_test, q_val, _ = nested_sizes(counts, test, validation)
     first = assign_by_rank(
         df, F.col(stratum), key, {k: [q_test[k]] for k in counts}, counts, seed=seed, salt="holdout", out="_test"
     )
-    checkpoint_root(df.sparkSession)
-    first = first.checkpoint(eager=True)
+    first = materialize(first, "nested-split")
     m = sum(counts.values()) - sum(q_test.values())
     rest = first.where(F.col("_test") == 1).drop("_test")
     second = assign_by_rank(rest, F.lit(0), key, {0: [q_val]}, {0: m}, seed=seed, salt="validation")

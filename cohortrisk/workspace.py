@@ -44,3 +44,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """
     name = f"{purpose}-{uuid.uuid4().hex[:12]}"
     return os.path.join(checkpoint_root(spark), "cohortrisk-runs", name)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table in a new run folder and read it back.
+
+    Later passes read the compact written table instead of recomputing the
+    plan, and a lost executor costs a re-read, not a re-run of the lineage.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
