@@ -139,20 +139,34 @@ def clinical_summary(
     Sections: 'total' (rows), 'outcome' (rows per outcome), 'age' and
     'contact' (rows per code and outcome) and 'prevalence' (mean of each
     flag among label-1 rows). Columns: section, feature, level, outcome, n,
-    mean. One aggregate over (age, exposure, outcome) with per-flag sums of
-    positives feeds every section, so the input is scanned once and the
-    sections are small aggregates of a table of at most a dozen rows.
+    mean.
+
+    The input is scanned once: one aggregate by (age, exposure, outcome)
+    with per-flag sums over positives, then one ``GROUPING SETS`` aggregate
+    of that table of at most a dozen rows, whose rows are gathered into a
+    single list (bounded by the code domains) and reshaped into the report.
+    Every section hangs off the same plan, so no branch re-reads the data,
+    and the 'total' row exists even for an empty input.
     """
     pos = F.col(label) == 1
+    sums = [f"_s_{i}" for i in range(len(flags))]
     base = encoded.groupBy(age, exposure, outcome).agg(
         _rows().alias("_n"),
         F.sum(F.when(pos, 1).otherwise(0)).cast("long").alias("_pos"),
-        *[F.sum(F.when(pos, F.col(f)).otherwise(0)).cast("long").alias(f"_s_{f}") for f in flags],
+        *[F.sum(F.when(pos, F.col(f)).otherwise(0)).cast("long").alias(sums[i]) for i, f in enumerate(flags)],
     )
-    null_s, null_i, null_d = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("double")
+    sets = base.groupingSets([[], [outcome], [age, outcome], [exposure, outcome]], age, exposure, outcome).agg(
+        F.grouping_id().alias("_g"),
+        F.sum("_n").alias("_n"),
+        F.sum("_pos").alias("_pos"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    cells = sets.agg(F.collect_list(F.struct(age, exposure, outcome, "_g", "_n", "_pos", *sums)).alias("_c"))
+    c = F.col("_c")
+    null_s, null_i, null_l, null_d = (F.lit(None).cast(t) for t in ("string", "int", "long", "double"))
 
-    def shape(df: DataFrame, section: str, feature: Column, level: Column, out: Column, n: Column, mean: Column) -> DataFrame:
-        return df.select(
+    def row(section, feature, level, out, n, mean):
+        return F.struct(
             F.lit(section).alias("section"),
             feature.cast("string").alias("feature"),
             level.cast("int").alias("level"),
@@ -161,26 +175,24 @@ def clinical_summary(
             mean.cast("double").alias("mean"),
         )
 
-    total = shape(base.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n")), "total", null_s, null_i, null_s, F.col("_n"), null_d)
-    by_outcome = shape(base.groupBy(outcome).agg(F.sum("_n").alias("_n")), "outcome", null_s, null_i, F.col(outcome), F.col("_n"), null_d)
-    by_age = shape(
-        base.groupBy(age, outcome).agg(F.sum("_n").alias("_n")), "age", F.lit(age), F.col(age), F.col(outcome), F.col("_n"), null_d
-    )
-    by_contact = shape(
-        base.groupBy(exposure, outcome).agg(F.sum("_n").alias("_n")),
-        "contact",
-        F.lit(exposure),
-        F.col(exposure),
-        F.col(outcome),
-        F.col("_n"),
-        null_d,
-    )
-    sums = base.agg(F.sum("_pos").alias("_pos"), *[F.sum(f"_s_{f}").alias(f) for f in flags])
-    prevalence = _unpivot(
-        sums.select("_pos", *[F.try_divide(F.col(f).cast("double"), F.col("_pos").cast("double")).alias(f) for f in flags]),
-        flags,
-        "_flag",
-        "_mean",
-    )
-    prevalence = shape(prevalence, "prevalence", F.col("_flag"), null_i, null_s, F.lit(None), F.col("_mean"))
-    return total.unionByName(by_outcome).unionByName(by_age).unionByName(by_contact).unionByName(prevalence)
+    # grouping_id bits follow (age, exposure, outcome); a set bit is a rolled-up column.
+    every = F.filter(c, lambda x: x["_g"] == 7)
+
+    def total_of(field):
+        return F.aggregate(every, F.lit(0).cast("long"), lambda acc, x: acc + x[field])
+
+    parts = [
+        F.array(row("total", null_s, null_i, null_s, total_of("_n"), null_d)),
+        F.transform(F.filter(c, lambda x: x["_g"] == 6), lambda x: row("outcome", null_s, null_i, x[outcome], x["_n"], null_d)),
+        F.transform(F.filter(c, lambda x: x["_g"] == 2), lambda x: row("age", F.lit(age), x[age], x[outcome], x["_n"], null_d)),
+        F.transform(
+            F.filter(c, lambda x: x["_g"] == 4), lambda x: row("contact", F.lit(exposure), x[exposure], x[outcome], x["_n"], null_d)
+        ),
+        F.array(
+            *[
+                row("prevalence", F.lit(f), null_i, null_s, null_l, F.try_divide(total_of(sums[i]).cast("double"), total_of("_pos").cast("double")))
+                for i, f in enumerate(flags)
+            ]
+        ),
+    ]
+    return cells.select(F.explode(F.concat(*parts)).alias("r")).select("r.*")
