@@ -11,6 +11,7 @@ from cohortrisk.sources.tables import (
     read_requests,
     read_table,
     read_typed_records,
+    requests_table,
     table_path,
 )
 
@@ -26,6 +27,7 @@ __all__ = [
     "read_requests",
     "read_table",
     "read_typed_records",
+    "requests_table",
     "table_path",
     "write_csv",
 ]

@@ -8,6 +8,7 @@ missing or retyped column fail at analysis time instead of mid-job.
 from __future__ import annotations
 
 import os
+from typing import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,3 +128,15 @@ def read_typed_records(spark: SparkSession, folder: str, *, row_key: bool = Fals
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Submissions of the symptom-check form."""
     return read_table(spark, folder, "symptom_requests")
+
+
+def requests_table(spark: SparkSession, answers: Iterable[Mapping[str, object]]) -> DataFrame:
+    """Form submissions held in memory (one dict per submission) as a request table.
+
+    Keys are the request columns; a missing key is NULL. The declared schema
+    keeps column order and types fixed (inferring from dicts would sort the
+    columns by name and widen the types).
+    """
+    names = SYMPTOM_REQUESTS_SCHEMA.names
+    rows = [tuple(a.get(n) for n in names) for a in answers]
+    return spark.createDataFrame(rows, SYMPTOM_REQUESTS_SCHEMA)

@@ -69,11 +69,9 @@ def test_balanced_forest_raises_recall(spark, sf001, main_scores):
 
 
 def test_class_weights_balance(spark, sf001):
-    w = splits_weights = models.keyed_records(spark, sf001)
-    weights = forest.class_weights(w).collect()
+    weights = forest.class_weights(models.keyed_records(spark, sf001)).collect()
     products = {round(r["rows"] * r["weight"], 6) for r in weights}
     assert len(products) == 1
-    del splits_weights
 
 
 def test_gradient_matches_finite_differences():
