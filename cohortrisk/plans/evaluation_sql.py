@@ -71,10 +71,12 @@ _REQUEST_CODES = """
     CASE WHEN sex = 'Male' THEN 1 ELSE 0 END AS Sex,
     CASE WHEN contact = 'Contact with confirmed' THEN 2 WHEN contact = 'Abroad' THEN 1 ELSE 0 END AS Known_contact"""
 
-ENCODE_REQUESTS = f"SELECT request_id, submitted_at,{_REQUEST_CODES}\nFROM symptom_requests"
+_SUBMITTED = "CAST(submitted_at AS TIMESTAMP) AS submitted_at"
+
+ENCODE_REQUESTS = f"SELECT request_id, {_SUBMITTED},{_REQUEST_CODES}\nFROM symptom_requests"
 
 SCORE_REQUESTS = f"""
-WITH coded AS (SELECT request_id, submitted_at,{_REQUEST_CODES} FROM symptom_requests),
+WITH coded AS (SELECT request_id, {_SUBMITTED},{_REQUEST_CODES} FROM symptom_requests),
 scored AS (SELECT *, CAST({_P} AS DOUBLE) AS p_positive FROM coded)
 SELECT request_id, submitted_at,
        CASE WHEN p_positive > 0.5 THEN 1 ELSE 0 END AS prediction,

@@ -21,12 +21,18 @@ _CONTACT = (
 )
 _CODES = ",\n    ".join([_flag(c) for c in _FLAGS] + [_AGE, _SEX, _CONTACT])
 _DEFINITE = "Corona IN ('positive', 'negative')"
+# Parquet timestamps are UTC instants; the queries return them as plain timestamps.
+_RECEIVED = "CAST(received_at AS TIMESTAMP) AS received_at"
+_ALL_COLUMNS = (
+    "record_id, Test_date, Cough_symptoms, Fever, Sore_throat, Shortness_of_breath, Headache, Corona, "
+    f"Age_60_above, Sex, Known_contact, lab_code, {_RECEIVED}, source_file, lab_note"
+)
 _LABEL = "CASE WHEN Corona = 'positive' THEN 1 ELSE 0 END AS label"
 
 
 def _encoded(table: str) -> str:
     return f"""encoded AS (
-  SELECT record_id, received_at,
+  SELECT record_id, {_RECEIVED},
     {_CODES},
     Corona, {_LABEL}
   FROM {table} WHERE {_DEFINITE}
@@ -36,19 +42,19 @@ def _encoded(table: str) -> str:
 ENCODED = _encoded("test_records")
 FEATURES = "Cough_symptoms, Fever, Sore_throat, Shortness_of_breath, Headache, Age_60_above, Sex, Known_contact"
 
-FILTER_DEFINITE = f"SELECT * FROM test_records WHERE {_DEFINITE}"
+FILTER_DEFINITE = f"SELECT {_ALL_COLUMNS} FROM test_records WHERE {_DEFINITE}"
 
 OUTCOME_QUARANTINE = f"""
-SELECT record_id, received_at, source_file, Corona FROM test_records
+SELECT record_id, {_RECEIVED}, source_file, Corona FROM test_records
 WHERE NOT coalesce({_DEFINITE}, false)
 """
 
-ENCODE_LABEL = f"SELECT record_id, received_at, Corona, {_LABEL} FROM test_records WHERE {_DEFINITE}"
+ENCODE_LABEL = f"SELECT record_id, {_RECEIVED}, Corona, {_LABEL} FROM test_records WHERE {_DEFINITE}"
 
-ENCODE_FLAGS = f"SELECT record_id, received_at, {', '.join(_flag(c) for c in _FLAGS)} FROM test_records"
-ENCODE_AGE = f"SELECT record_id, received_at, {_AGE} FROM test_records"
-ENCODE_SEX = f"SELECT record_id, received_at, {_SEX} FROM test_records"
-ENCODE_EXPOSURE = f"SELECT record_id, received_at, {_CONTACT} FROM test_records"
+ENCODE_FLAGS = f"SELECT record_id, {_RECEIVED}, {', '.join(_flag(c) for c in _FLAGS)} FROM test_records"
+ENCODE_AGE = f"SELECT record_id, {_RECEIVED}, {_AGE} FROM test_records"
+ENCODE_SEX = f"SELECT record_id, {_RECEIVED}, {_SEX} FROM test_records"
+ENCODE_EXPOSURE = f"SELECT record_id, {_RECEIVED}, {_CONTACT} FROM test_records"
 
 ENCODE_RECORDS = f"WITH {ENCODED} SELECT * FROM encoded"
 
@@ -56,7 +62,7 @@ ENCODE_TYPED_RECORDS = f"WITH {_encoded('typed_test_records')} SELECT * FROM enc
 
 ENCODE_ALL_EXTRACTS = f"""
 WITH {ENCODED}, typed AS (
-  SELECT record_id, received_at,
+  SELECT record_id, {_RECEIVED},
     {_CODES},
     Corona, {_LABEL}
   FROM typed_test_records WHERE {_DEFINITE}
