@@ -70,6 +70,12 @@ def encode_records(
     )
 
 
+def code_domain(codes: RecordCodes = RECORD_CODES, features: Iterable[str] | None = None) -> dict[str, list[int]]:
+    """Every code each feature encoder can produce (its default included)."""
+    names = list(features) if features is not None else list(codes.features)
+    return {n: sorted({codes.default, *codes.codes[n].values()}) for n in names}
+
+
 def assemble_array(features: Sequence[str], out: str = "features") -> Column:
     """The feature codes as one ordered ``array<double>`` (never NULL)."""
     return F.array(*[F.col(f).cast("double") for f in features]).alias(out)

@@ -1,0 +1,172 @@
+"""Random forests trained on pattern counts, for inputs far larger than their feature space.
+
+Encoded records have a tiny feature space (eight codes, at most 384
+patterns), while the record table can hold billions of rows. MLlib's forest
+keeps, for every row, a bootstrap count per tree and its binned features,
+cached across one pass per tree level; at that size the cache alone is many
+times the input. This path gives each tree the same bootstrap distribution
+from one scan:
+
+* one aggregate counts the rows of every (pattern, label) pair, k, and
+  sums their weights (partial aggregation keeps the shuffle to a few hundred
+  rows per task);
+* per-row bootstrap counts are independent Poisson(1) draws, and a sum of k
+  of them is Poisson(k), so tree t draws one Poisson(k) count per pair and
+  is fitted by MLlib, with feature subsets per node as in the forest, on
+  that weighted table of at most a few hundred rows. Trees are fitted
+  concurrently from a thread pool;
+* the forest's probability is the mean of the trees' leaf class
+  distributions, as in MLlib. It is computed once for every pattern of the
+  code domain (a table bounded by the product of the code ranges) and joined
+  to the rows by a broadcast hash join, so scoring is a map-side lookup.
+
+The path is chosen only when the pattern table is small (``MAX_PATTERNS``);
+the pattern counts are the only rows that reach the driver.
+"""
+
+from __future__ import annotations
+
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Mapping, Sequence
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAX_PATTERNS = 100_000
+MAX_DOMAIN = 1_000_000
+
+
+@dataclass
+class PatternForest:
+    """A forest fitted on pattern counts: its trees and the probability of every pattern."""
+
+    features: tuple[str, ...]
+    trees: list[RandomForestClassificationModel]
+    table: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write every tree and the pattern probability table under ``path``."""
+        for i, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/trees/{i:03d}")
+        self.table.coalesce(1).write.mode("overwrite").parquet(f"{path}/probability")
+
+
+def pattern_counts(
+    train: DataFrame, features: Sequence[str], label: str, weight_col: str | None = None
+) -> list[tuple[tuple[int, ...], int, int, float]] | None:
+    """(pattern, label, rows, weight sum) for every pair present, or None past ``MAX_PATTERNS``."""
+    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    rows = (
+        train.groupBy(*features, label)
+        .agg(F.count(F.lit(1)).alias("_k"), F.sum(w).alias("_w"))
+        .limit(MAX_PATTERNS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_PATTERNS:
+        return None
+    return [(tuple(int(r[f]) for f in features), int(r[label]), int(r["_k"]), float(r["_w"])) for r in rows]
+
+
+def _tree_table(spark: SparkSession, counts, tree: int, seed: int) -> DataFrame:
+    rng = np.random.default_rng([seed, tree])
+    k = np.array([c[2] for c in counts])
+    unit = np.array([c[3] / c[2] for c in counts])
+    draws = rng.poisson(k)
+    rows = [
+        (Vectors.dense([float(v) for v in c[0]]), float(c[1]), float(d * u))
+        for c, d, u in zip(counts, draws, unit)
+        if d > 0
+    ]
+    schema = T.StructType(
+        [
+            T.StructField("_features", VectorUDT()),
+            T.StructField("_label", T.DoubleType()),
+            T.StructField("_weight", T.DoubleType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def fit_pattern_forest(
+    spark: SparkSession,
+    counts,
+    features: Sequence[str],
+    domain: Mapping[str, Sequence[int]],
+    *,
+    num_trees: int = 100,
+    max_depth: int = 5,
+    seed: int = 42,
+    threads: int | None = None,
+) -> PatternForest:
+    """Fit ``num_trees`` bootstrap trees on the pattern counts and tabulate the domain."""
+
+    def fit(t: int) -> RandomForestClassificationModel:
+        est = RandomForestClassifier(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="_weight",
+            numTrees=1,
+            bootstrap=False,
+            featureSubsetStrategy="sqrt",
+            maxDepth=max_depth,
+            seed=seed * 1_000 + t,
+        )
+        return est.fit(_tree_table(spark, counts, t, seed))
+
+    workers = threads or max(1, spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(workers) as pool:
+        trees = list(pool.map(fit, range(num_trees)))
+    return PatternForest(tuple(features), trees, probability_table(spark, trees, features, domain))
+
+
+def probability_table(
+    spark: SparkSession,
+    trees: Sequence[RandomForestClassificationModel],
+    features: Sequence[str],
+    domain: Mapping[str, Sequence[int]],
+) -> DataFrame:
+    """P(positive) of the forest for every pattern of the code domain."""
+    patterns = list(itertools.product(*[list(domain[f]) for f in features]))
+    if len(patterns) > MAX_DOMAIN:
+        raise ValueError("the code domain is too large to tabulate; train on rows instead")
+    schema = T.StructType([T.StructField("_id", T.IntegerType()), T.StructField("_features", VectorUDT())])
+    grid = spark.createDataFrame([(i, Vectors.dense([float(v) for v in p])) for i, p in enumerate(patterns)], schema)
+    grid = grid.coalesce(1).cache()
+
+    def tree_probability(tree: RandomForestClassificationModel):
+        return tree.transform(grid).select("_id", vector_to_array("probability").getItem(1).alias("p")).collect()
+
+    total = np.zeros(len(patterns))
+    with ThreadPoolExecutor(max(1, spark.sparkContext.defaultParallelism)) as pool:
+        for probs in pool.map(tree_probability, trees):
+            for r in probs:
+                total[r["_id"]] += r["p"]
+    grid.unpersist()
+    mean = total / max(1, len(trees))
+    rows = [tuple(int(v) for v in p) + (float(mean[i]),) for i, p in enumerate(patterns)]
+    fields = [T.StructField(f, T.IntegerType()) for f in features] + [T.StructField("p_positive", T.DoubleType())]
+    return spark.createDataFrame(rows, T.StructType(fields))
+
+
+def score_pattern_forest(model: PatternForest, df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add p_positive and prediction by a broadcast lookup of the row's pattern.
+
+    The table has one row per pattern of the code domain (its size is fixed
+    by the code ranges, not by the data), so the join never shuffles the rows.
+    """
+    keys = list(model.features)
+    table = model.table.select(*[F.col(f).alias(f"_k_{f}") for f in keys], F.col("p_positive").alias("_p"))
+    cond = [F.col(f).cast("int") == F.col(f"_k_{f}") for f in keys]
+    joined = df.join(F.broadcast(table), on=cond, how="left")
+    return (
+        joined.withColumn("p_positive", F.col("_p"))
+        .withColumn("prediction", (F.col("p_positive") > F.lit(threshold)).cast("int"))
+        .drop("_p", *[f"_k_{f}" for f in keys])
+    )

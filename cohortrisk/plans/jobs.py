@@ -49,8 +49,8 @@ def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant,
     report = summary.clinical_summary(encoded).where(F.col("section").isin(*sections))
     write_report(report, f"{out}/summary")
     model = models.trained_forest(spark, folder, variant)
-    model.write().overwrite().save(f"{out}/model")
-    scored = forest.score_forest(model, variant.split(encoded))
+    models.save_model(model, f"{out}/model")
+    scored = models.score_model(model, variant.split(encoded))
     result = _holdout_summary(scored)
     write_report(result, f"{out}/result")
     return spark.read.parquet(f"{out}/result")
@@ -90,8 +90,8 @@ def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     write_report(correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
     write_report(forest.class_weights(train), f"{out}/class_weights")
     model = models.trained_forest(spark, folder, models.BALANCED_FOREST)
-    model.write().overwrite().save(f"{out}/model")
-    scored = forest.score_forest(model, parts).where(F.col("split").isin("validation", "test"))
+    models.save_model(model, f"{out}/model")
+    scored = models.score_model(model, parts).where(F.col("split").isin("validation", "test"))
     result = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(_hit()).alias("accuracy"),

@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.operators import forest, scoring
+from cohortrisk.operators import clean, forest, pattern_forest, scoring
 from cohortrisk.plans.splits import keyed_records, random_parts, three_way_parts
 from cohortrisk.sources.tables import ROW_KEY, read_requests
 from cohortrisk.spec import BALANCED_FOREST_ANSWER, FEATURES, FOREST_ANSWER, SHORT_ANSWER, AnswerText
@@ -44,7 +44,13 @@ MAIN_FOREST = ForestVariant("main", random_parts, max_depth=10)
 SHALLOW_FOREST = ForestVariant("shallow", random_parts, max_depth=5)
 BALANCED_FOREST = ForestVariant("balanced", three_way_parts, max_depth=30, balanced=True)
 
-_models: dict[tuple, PipelineModel] = {}
+# Above this many training rows, forests are fitted on pattern counts (see
+# cohortrisk.operators.pattern_forest) instead of on the rows themselves.
+PATTERN_MIN_ROWS = 20_000_000
+
+ForestModel = PipelineModel | pattern_forest.PatternForest
+
+_models: dict[tuple, ForestModel] = {}
 _lock = threading.Lock()
 
 
@@ -62,13 +68,29 @@ def spread(df: DataFrame, key=ROW_KEY) -> DataFrame:
     return df.repartition(target, *[F.col(k) for k in key])
 
 
-def fit_variant(parts: DataFrame, variant: ForestVariant) -> PipelineModel:
-    """Fit the variant's forest on the rows of ``parts`` whose split is 'train'."""
+def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:
+    """Fit the variant's forest on the rows of ``parts`` whose split is 'train'.
+
+    One aggregate counts the training rows per pattern; past
+    ``PATTERN_MIN_ROWS`` rows (and with a bounded pattern table) the trees
+    are fitted on those counts, otherwise MLlib fits the rows directly.
+    """
     train = parts.where(F.col("split") == "train")
     weight_col = None
     if variant.balanced:
         train = forest.with_class_weights(train, out="weight")
         weight_col = "weight"
+    counts = pattern_forest.pattern_counts(train, FEATURES, "label", weight_col)
+    if counts is not None and sum(c[2] for c in counts) >= PATTERN_MIN_ROWS:
+        return pattern_forest.fit_pattern_forest(
+            parts.sparkSession,
+            counts,
+            FEATURES,
+            clean.code_domain(features=FEATURES),
+            num_trees=variant.num_trees,
+            max_depth=variant.max_depth,
+            seed=variant.seed,
+        )
     train = spread(train.select(*ROW_KEY, *FEATURES, "label", *([weight_col] if weight_col else [])))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -84,11 +106,26 @@ def fit_variant(parts: DataFrame, variant: ForestVariant) -> PipelineModel:
         train.unpersist()
 
 
+def score_model(model: ForestModel, df: DataFrame) -> DataFrame:
+    """Add p_positive and prediction (1 iff p_positive > 0.5) with either kind of forest."""
+    if isinstance(model, pattern_forest.PatternForest):
+        return pattern_forest.score_pattern_forest(model, df)
+    return forest.score_forest(model, df)
+
+
+def save_model(model: ForestModel, path: str) -> None:
+    """Keep a fitted forest, with its feature order, for later request scoring."""
+    if isinstance(model, pattern_forest.PatternForest):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def _key(spark: SparkSession, folder: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(folder), name)
 
 
-def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) -> PipelineModel:
+def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) -> ForestModel:
     """The variant's forest for this table folder, fitted on first use."""
     key = _key(spark, folder, variant.name)
     with _lock:
@@ -104,7 +141,7 @@ def forest_record_scores(spark: SparkSession, folder: str, variant: ForestVarian
     """Every definite record with its split, prediction and p_positive."""
     model = trained_forest(spark, folder, variant)
     parts = variant.split(keyed_records(spark, folder))
-    return forest.score_forest(model, parts).select(*SCORE_COLUMNS)
+    return score_model(model, parts).select(*SCORE_COLUMNS)
 
 
 def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +159,9 @@ def balanced_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return forest_record_scores(spark, folder, BALANCED_FOREST)
 
 
-def forest_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
+def forest_scorer(model: ForestModel) -> Callable[[DataFrame], DataFrame]:
     """A scorer for encoded rows (batch or streaming) backed by a fitted forest."""
-    return lambda df: forest.score_forest(model, df)
+    return lambda df: score_model(model, df)
 
 
 def _request_scores(spark: SparkSession, folder: str, variant: ForestVariant, text: AnswerText) -> DataFrame:

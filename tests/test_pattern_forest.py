@@ -1,0 +1,60 @@
+"""The pattern-count forest used for very large inputs agrees with the forest fitted on rows."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from cohortrisk.operators import pattern_forest
+from cohortrisk.plans import models
+from cohortrisk.spec import FEATURES
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sf001):
+    parts = models.MAIN_FOREST.split(models.keyed_records(spark, sf001)).cache()
+    small = models.ForestVariant("pattern-check", models.random_parts, max_depth=10, num_trees=24)
+    saved = models.PATTERN_MIN_ROWS
+    try:
+        models.PATTERN_MIN_ROWS = 0
+        by_patterns = models.fit_variant(parts, small)
+    finally:
+        models.PATTERN_MIN_ROWS = saved
+    by_rows = models.fit_variant(parts, small)
+    return parts, by_patterns, by_rows
+
+
+def test_pattern_path_is_taken(fitted):
+    _, by_patterns, by_rows = fitted
+    assert isinstance(by_patterns, pattern_forest.PatternForest)
+    assert len(by_patterns.trees) == 24
+    assert not isinstance(by_rows, pattern_forest.PatternForest)
+
+
+def test_pattern_forest_laws(fitted):
+    parts, model, _ = fitted
+    scored = models.score_model(model, parts).cache()
+    assert scored.count() == parts.count()
+    test = scored.where("split = 'test'")
+    n, pos = test.count(), test.where("label = 1").count()
+    acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert acc >= max(pos, n - pos) / n - 0.01
+    assert scored.where(F.col("p_positive").isNull() | (F.col("prediction") != (F.col("p_positive") > 0.5).cast("int"))).count() == 0
+
+
+def test_agrees_with_row_forest_on_common_patterns(spark, fitted):
+    parts, by_patterns, by_rows = fitted
+    common = (
+        parts.where("split = 'train'").groupBy(*FEATURES).agg(F.count("*").alias("n")).where("n >= 300").select(*FEATURES)
+    )
+    a = models.score_model(by_patterns, common).select(*FEATURES, F.col("p_positive").alias("a"))
+    b = models.score_model(by_rows, common).select(*FEATURES, F.col("p_positive").alias("b"))
+    worst = a.join(b, list(FEATURES)).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
+    assert worst < 0.08
+
+
+def test_scoring_is_a_broadcast_lookup(spark, fitted):
+    parts, model, _ = fitted
+    plan = models.score_model(model, parts)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
