@@ -50,7 +50,7 @@ def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant,
     write_report(report, f"{out}/summary")
     model = models.trained_forest(spark, folder, variant)
     models.save_model(model, f"{out}/model")
-    scored = models.score_model(model, variant.split(encoded))
+    scored = models.score_model(model, models.variant_parts(spark, folder, variant))
     result = _holdout_summary(scored)
     write_report(result, f"{out}/result")
     return spark.read.parquet(f"{out}/result")
@@ -85,7 +85,7 @@ def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     Returns validation and test rows, accuracy and positive recall.
     """
     out = run_folder(spark, "balanced-forest-job")
-    parts = models.BALANCED_FOREST.split(keyed_records(spark, folder))
+    parts = models.variant_parts(spark, folder, models.BALANCED_FOREST)
     train = parts.where(F.col("split") == "train")
     write_report(correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
     write_report(forest.class_weights(train), f"{out}/class_weights")

@@ -21,6 +21,7 @@ from cohortrisk.operators import clean, forest, pattern_forest, scoring
 from cohortrisk.plans.splits import keyed_records, random_parts, three_way_parts
 from cohortrisk.sources.tables import ROW_KEY, read_requests
 from cohortrisk.spec import BALANCED_FOREST_ANSWER, FEATURES, FOREST_ANSWER, SHORT_ANSWER, AnswerText
+from cohortrisk.workspace import materialize
 
 SCORE_COLUMNS = ("record_id", "received_at", "label", "split", "prediction", "p_positive")
 
@@ -51,6 +52,7 @@ PATTERN_MIN_ROWS = 20_000_000
 ForestModel = PipelineModel | pattern_forest.PatternForest
 
 _models: dict[tuple, ForestModel] = {}
+_parts: dict[tuple, DataFrame] = {}
 _lock = threading.Lock()
 
 
@@ -125,13 +127,30 @@ def _key(spark: SparkSession, folder: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(folder), name)
 
 
+def variant_parts(spark: SparkSession, folder: str, variant: ForestVariant) -> DataFrame:
+    """The encoded records with the variant's split, written once as a compact table.
+
+    Training and scoring read the split several times; reading the written
+    integer table is far cheaper than re-running the split over the raw
+    extract each time.
+    """
+    key = _key(spark, folder, variant.split.__name__)
+    with _lock:
+        parts = _parts.get(key)
+    if parts is None:
+        parts = materialize(variant.split(keyed_records(spark, folder)), f"{variant.split.__name__}-parts")
+        with _lock:
+            _parts[key] = parts
+    return parts
+
+
 def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) -> ForestModel:
     """The variant's forest for this table folder, fitted on first use."""
     key = _key(spark, folder, variant.name)
     with _lock:
         model = _models.get(key)
     if model is None:
-        model = fit_variant(variant.split(keyed_records(spark, folder)), variant)
+        model = fit_variant(variant_parts(spark, folder, variant), variant)
         with _lock:
             _models[key] = model
     return model
@@ -140,8 +159,7 @@ def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) ->
 def forest_record_scores(spark: SparkSession, folder: str, variant: ForestVariant) -> DataFrame:
     """Every definite record with its split, prediction and p_positive."""
     model = trained_forest(spark, folder, variant)
-    parts = variant.split(keyed_records(spark, folder))
-    return score_model(model, parts).select(*SCORE_COLUMNS)
+    return score_model(model, variant_parts(spark, folder, variant)).select(*SCORE_COLUMNS)
 
 
 def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
