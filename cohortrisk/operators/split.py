@@ -50,21 +50,6 @@ def draw(key: Sequence[str], seed: int, salt: str) -> Column:
     return F.shiftrightunsigned(h, 64 - DRAW_BITS)
 
 
-def content_key(df: DataFrame, out: tuple[str, str] = ("_content", "_copy")) -> DataFrame:
-    """Give rows without a key column one: a hash of all columns and a copy number.
-
-    Identical rows are told apart by their copy number, assigned by a window
-    over the identical rows only; since the copies are indistinguishable, the
-    result does not depend on partitioning. Prefer a physical row key from the
-    source, which needs no shuffle.
-    """
-    cols = [F.col(c) for c in df.columns]
-    h = F.xxhash64(*cols)
-    keyed = df.withColumn(out[0], h)
-    w = Window.partitionBy(*cols).orderBy(F.lit(0))
-    return keyed.withColumn(out[1], F.row_number().over(w).cast("long"))
-
-
 def random_split(
     df: DataFrame,
     key: Sequence[str],
