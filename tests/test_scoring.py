@@ -23,6 +23,7 @@ def test_request_rules_are_case_sensitive(spark):
     import datetime as dt
 
     t = dt.datetime(2020, 6, 1)
+    # Made-up form requests for the test, with the spellings API clients send.
     rows = [
         (1, t, True, False, None, True, False, None, "Male", "Contact with confirmed"),
         (2, t, None, None, None, None, None, True, "Female", "Abroad"),
