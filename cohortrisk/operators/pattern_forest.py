@@ -120,7 +120,7 @@ def fit_pattern_forest(
         )
         return est.fit(_tree_table(spark, counts, t, seed))
 
-    workers = threads or max(1, spark.sparkContext.defaultParallelism)
+    workers = min(num_trees, threads or max(1, spark.sparkContext.defaultParallelism))
     with ThreadPoolExecutor(workers) as pool:
         trees = list(pool.map(fit, range(num_trees)))
     return PatternForest(tuple(features), trees, probability_table(spark, trees, features, domain))

@@ -47,7 +47,7 @@ BALANCED_FOREST = ForestVariant("balanced", three_way_parts, max_depth=30, balan
 
 # Above this many training rows, forests are fitted on pattern counts (see
 # cohortrisk.operators.pattern_forest) instead of on the rows themselves.
-PATTERN_MIN_ROWS = 20_000_000
+PATTERN_MIN_ROWS = 5_000_000
 
 ForestModel = PipelineModel | pattern_forest.PatternForest
 
