@@ -105,3 +105,38 @@ def test_ranks_match_plain_window(spark, odd):
     q = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
     plain = d.withColumn("_r", rank).where(F.col("_r") <= q[F.col("label")]).select(*ROW_KEY)
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
+
+
+def test_identical_copies_split_independently(spark, scratch):
+    """A third of the rows are exact copies of one row; every copy still draws on its own."""
+    import os
+
+    from cohortrisk.operators import clean
+    from cohortrisk.sources.tables import TEST_RECORDS_SCHEMA, read_records
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "test_records.parquet")
+    base = spark.read.schema(TEST_RECORDS_SCHEMA).parquet(src).where("Corona IN ('positive', 'negative')")
+    n = base.count()
+    m = n // 2
+    # A made-up record repeated m times, identical in every column.
+    first = base.first().asDict()
+    first["lab_note"] = "repeated test row"
+    copies = spark.range(m).select(
+        *[F.lit(first[f.name]).cast(f.dataType).alias(f.name) for f in TEST_RECORDS_SCHEMA.fields]
+    )
+    folder = os.path.join(scratch, "tables")
+    base.unionByName(copies).write.parquet(os.path.join(folder, "test_records.parquet"))
+    records = read_records(spark, folder, row_key=True)
+    enc = clean.encode_records(records, keep=("record_id", "received_at", "lab_note", *ROW_KEY))
+    assert enc.count() == n + m
+    counts = split.stratum_counts(enc, F.col("label"))
+    quota = split.holdout_quota(counts, 0.2)
+    parts = split.stratified_holdout(enc, ROW_KEY, 0.2, seed=42)
+    got = _counts(parts)
+    for k in counts:
+        assert got[("test", k)] == quota[k]
+    marked = F.col("lab_note") == "repeated test row"
+    held = parts.where(marked & (F.col("split") == "test")).count()
+    assert abs(held / m - 0.2) < 0.05
+    rnd = split.random_split(enc, ROW_KEY, seed=42).where(marked)
+    assert abs(rnd.where("split = 'test'").count() / m - 0.2) < 0.05
