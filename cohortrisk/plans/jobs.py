@@ -9,6 +9,7 @@ request scoring, and returns a small result DataFrame.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +48,11 @@ def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant,
     out = run_folder(spark, f"{variant.name}-forest-job")
     encoded = keyed_records(spark, folder)
     report = summary.clinical_summary(encoded).where(F.col("section").isin(*sections))
-    write_report(report, f"{out}/summary")
-    model = models.trained_forest(spark, folder, variant)
+    # The report and the fit are independent jobs; the scheduler runs them side by side.
+    with ThreadPoolExecutor(2) as pool:
+        written = pool.submit(write_report, report, f"{out}/summary")
+        model = models.trained_forest(spark, folder, variant)
+        written.result()
     models.save_model(model, f"{out}/model")
     scored = models.score_model(model, models.variant_parts(spark, folder, variant))
     result = _holdout_summary(scored)
@@ -87,9 +91,12 @@ def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "balanced-forest-job")
     parts = models.variant_parts(spark, folder, models.BALANCED_FOREST)
     train = parts.where(F.col("split") == "train")
-    write_report(correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
-    write_report(forest.class_weights(train), f"{out}/class_weights")
-    model = models.trained_forest(spark, folder, models.BALANCED_FOREST)
+    with ThreadPoolExecutor(2) as pool:
+        ranking = pool.submit(write_report, correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
+        weights = pool.submit(write_report, forest.class_weights(train), f"{out}/class_weights")
+        model = models.trained_forest(spark, folder, models.BALANCED_FOREST)
+        ranking.result()
+        weights.result()
     models.save_model(model, f"{out}/model")
     scored = models.score_model(model, parts).where(F.col("split").isin("validation", "test"))
     result = scored.groupBy("split").agg(
