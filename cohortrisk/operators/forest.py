@@ -2,9 +2,11 @@
 
 Training is MLlib's distributed tree induction: executors aggregate split
 statistics over binned rows, the driver only grows the (small) trees. The
-input rows are used as they are, repeats included: collapsing identical rows
-into weights would change the bootstrap, since MLlib scales a row's Poisson
-draw by its weight.
+input rows are used as they are, repeats included: simply collapsing
+identical rows into weights would change the bootstrap, since MLlib scales a
+row's Poisson draw by its weight. For inputs far larger than their feature
+space, :mod:`cohortrisk.operators.pattern_forest` collapses them and draws
+the bootstrap per pattern instead, which keeps its distribution.
 """
 
 from __future__ import annotations
