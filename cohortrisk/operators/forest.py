@@ -17,7 +17,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.spec import FEATURES, LABEL
@@ -106,3 +106,22 @@ def score_forest(model: PipelineModel, df: DataFrame, threshold: float = 0.5) ->
         .withColumn("prediction", (F.col("p_positive") > F.lit(threshold)).cast("int"))
         .drop("_features", "_probability", "_raw", "_prediction")
     )
+
+
+def tabulate_forest(spark: SparkSession, model: PipelineModel, features: Sequence[str], domain) -> DataFrame:
+    """P(positive) of a fitted forest for every pattern of the code domain.
+
+    The domain is the product of each feature's possible codes (384 patterns
+    for the record features), so the table is small whatever the data size;
+    the forest runs over it once.
+    """
+    import itertools
+
+    from pyspark.sql import types as T
+
+    patterns = list(itertools.product(*[list(domain[f]) for f in features]))
+    schema = T.StructType([T.StructField(f, T.IntegerType()) for f in features])
+    grid = spark.createDataFrame(patterns, schema)
+    scored = score_forest(model, grid).select(*features, "p_positive")
+    rows = scored.collect()
+    return spark.createDataFrame([tuple(r) for r in rows], scored.schema)

@@ -156,13 +156,18 @@ def probability_table(
 
 
 def score_pattern_forest(model: PatternForest, df: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Add p_positive and prediction by a broadcast lookup of the row's pattern.
+    """Add p_positive and prediction by a broadcast lookup of the row's pattern."""
+    return score_by_table(model.table, model.features, df, threshold)
+
+
+def score_by_table(table: DataFrame, features: Sequence[str], df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add p_positive (looked up from ``table``) and prediction (1 iff p_positive > threshold).
 
     The table has one row per pattern of the code domain (its size is fixed
     by the code ranges, not by the data), so the join never shuffles the rows.
     """
-    keys = list(model.features)
-    table = model.table.select(*[F.col(f).alias(f"_k_{f}") for f in keys], F.col("p_positive").alias("_p"))
+    keys = list(features)
+    table = table.select(*[F.col(f).alias(f"_k_{f}") for f in keys], F.col("p_positive").alias("_p"))
     cond = [F.col(f).cast("int") == F.col(f"_k_{f}") for f in keys]
     joined = df.join(F.broadcast(table), on=cond, how="left")
     return (

@@ -108,11 +108,31 @@ def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:
         train.unpersist()
 
 
-def score_model(model: ForestModel, df: DataFrame) -> DataFrame:
-    """Add p_positive and prediction (1 iff p_positive > 0.5) with either kind of forest."""
+_tables: dict[int, DataFrame] = {}
+
+
+def probability_table(spark: SparkSession, model: ForestModel) -> DataFrame:
+    """The forest's P(positive) for every pattern of the code domain, computed once per model."""
     if isinstance(model, pattern_forest.PatternForest):
-        return pattern_forest.score_pattern_forest(model, df)
-    return forest.score_forest(model, df)
+        return model.table
+    with _lock:
+        table = _tables.get(id(model))
+    if table is None:
+        table = forest.tabulate_forest(spark, model, FEATURES, clean.code_domain(features=FEATURES))
+        with _lock:
+            _tables[id(model)] = table
+    return table
+
+
+def score_model(model: ForestModel, df: DataFrame) -> DataFrame:
+    """Add p_positive and prediction (1 iff p_positive > 0.5) with either kind of forest.
+
+    Rows carry encoded codes, so their pattern is one of the code domain's:
+    scoring is a broadcast lookup in the model's probability table, which
+    gives exactly what running the trees on every row would, without the
+    per-row tree walks.
+    """
+    return pattern_forest.score_by_table(probability_table(df.sparkSession, model), FEATURES, df)
 
 
 def save_model(model: ForestModel, path: str) -> None:

@@ -131,3 +131,14 @@ def test_seven_feature_network_ignores_sex(spark, sf001):
     df = spark.createDataFrame([(1, 0, 0, 0, 1, 0, s, 2) for s in (0, 1)], ", ".join(f"{f} int" for f in FEATURES))
     p = [r["p_positive"] for r in network.score_network(net, df).collect()]
     assert p[0] == p[1]
+
+
+def test_lookup_scores_equal_tree_walks(spark, sf001):
+    model = models.trained_forest(spark, sf001, models.MAIN_FOREST)
+    parts = models.variant_parts(spark, sf001, models.MAIN_FOREST)
+    keys = ["_row_file", "_row_index"]
+    walked = forest.score_forest(model, parts).select(*keys, F.col("p_positive").alias("a"), F.col("prediction").alias("pa"))
+    looked = models.score_model(model, parts).select(*keys, F.col("p_positive").alias("b"), F.col("prediction").alias("pb"))
+    both = walked.join(looked, keys)
+    assert both.count() == parts.count()
+    assert both.where((F.col("a") != F.col("b")) | (F.col("pa") != F.col("pb"))).count() == 0

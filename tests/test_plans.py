@@ -22,10 +22,13 @@ def test_encoder_is_one_stage_next_to_the_scan(spark, sf001):
 
 
 def test_request_scoring_has_no_shuffle_or_python(spark, sf001):
+    import re
+
     for df in (evaluation.score_requests(spark, sf001), models.forest_request_scores(spark, sf001)):
         plan = _plan(df)
-        assert "Exchange" not in plan
+        assert not re.search(r"(?<!Broadcast)Exchange ", plan)
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "BroadcastHashJoin" in _plan(models.forest_request_scores(spark, sf001))
 
 
 def test_network_scoring_is_native(spark, sf001):
