@@ -116,3 +116,18 @@ def test_encoders_stay_in_codegen_without_exchange(spark, sf001):
     assert "Exchange" not in plan
     assert "Python" not in plan
     assert "PushedFilters: [In(Corona" in plan or "In(Corona" in plan
+
+
+def test_empty_input_metrics_and_splits(spark):
+    from cohortrisk.operators import metrics, split
+    from cohortrisk.spec import STAND_IN_SCORER
+
+    empty = clean.encode_records(spark.createDataFrame([], RAW))
+    scored = metrics.score_linear(empty, STAND_IN_SCORER)
+    assert tuple(metrics.accuracy(scored).first()) == (0, None)
+    assert tuple(metrics.log_loss(scored).first()) == (0, None, None)
+    report = {r["label"]: r for r in metrics.class_report(scored).collect()}
+    assert report[0]["support"] == 0 and report[1]["precision"] is None and report[1]["f1"] is None
+    assert all(r["corr"] is None for r in correlation.corr_matrix(empty).collect())
+    assert split.holdout_quota({0: 0, 1: 0}, 0.2) == {0: 0, 1: 0}
+    assert split.nested_sizes({0: 0, 1: 0}) == ({0: 0, 1: 0}, 0, 0)
