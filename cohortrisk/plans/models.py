@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import threading
+import weakref
 from dataclasses import dataclass
 from typing import Callable
 
@@ -108,7 +109,8 @@ def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:
         train.unpersist()
 
 
-_tables: dict[int, DataFrame] = {}
+# Probability tables live as long as their model does (keyed weakly by the model).
+_tables: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
 
 def probability_table(spark: SparkSession, model: ForestModel) -> DataFrame:
@@ -116,11 +118,11 @@ def probability_table(spark: SparkSession, model: ForestModel) -> DataFrame:
     if isinstance(model, pattern_forest.PatternForest):
         return model.table
     with _lock:
-        table = _tables.get(id(model))
+        table = _tables.get(model)
     if table is None:
         table = forest.tabulate_forest(spark, model, FEATURES, clean.code_domain(features=FEATURES))
         with _lock:
-            _tables[id(model)] = table
+            _tables[model] = table
     return table
 
 
