@@ -57,6 +57,13 @@ class PatternForest:
             tree.write().overwrite().save(f"{path}/trees/{i:03d}")
         self.table.coalesce(1).write.mode("overwrite").parquet(f"{path}/probability")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, num_trees: int) -> "PatternForest":
+        """Read a forest written by :meth:`save`; the feature order comes from its table."""
+        table = spark.read.parquet(f"{path}/probability")
+        trees = [RandomForestClassificationModel.load(f"{path}/trees/{i:03d}") for i in range(num_trees)]
+        return cls(tuple(c for c in table.columns if c != "p_positive"), trees, table)
+
 
 def pattern_counts(
     train: DataFrame, features: Sequence[str], label: str, weight_col: str | None = None

@@ -145,6 +145,15 @@ def save_model(model: ForestModel, path: str) -> None:
         model.write().overwrite().save(path)
 
 
+def load_model(spark: SparkSession, path: str, num_trees: int = 100) -> ForestModel:
+    """Read a forest written by :func:`save_model`, of either kind."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/probability")
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path):
+        return pattern_forest.PatternForest.load(spark, path, num_trees)
+    return PipelineModel.load(path)
+
+
 def _key(spark: SparkSession, folder: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, os.path.abspath(folder), name)
 

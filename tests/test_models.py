@@ -142,3 +142,16 @@ def test_lookup_scores_equal_tree_walks(spark, sf001):
     both = walked.join(looked, keys)
     assert both.count() == parts.count()
     assert both.where((F.col("a") != F.col("b")) | (F.col("pa") != F.col("pb"))).count() == 0
+
+
+def test_saved_forest_scores_the_same(spark, sf001, scratch):
+    import os
+
+    model = models.trained_forest(spark, sf001, models.SHALLOW_FOREST)
+    path = os.path.join(scratch, "model")
+    models.save_model(model, path)
+    again = models.load_model(spark, path)
+    parts = models.variant_parts(spark, sf001, models.SHALLOW_FOREST)
+    a = models.score_model(model, parts).select("_row_file", "_row_index", F.col("p_positive").alias("a"))
+    b = models.score_model(again, parts).select("_row_file", "_row_index", F.col("p_positive").alias("b"))
+    assert a.join(b, ["_row_file", "_row_index"]).where(F.col("a") != F.col("b")).count() == 0

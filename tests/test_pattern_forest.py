@@ -58,3 +58,15 @@ def test_scoring_is_a_broadcast_lookup(spark, fitted):
     plan = models.score_model(model, parts)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_pattern_forest_round_trip(spark, fitted, scratch):
+    import os
+
+    _, model, _ = fitted
+    path = os.path.join(scratch, "pattern-forest")
+    models.save_model(model, path)
+    again = models.load_model(spark, path, num_trees=len(model.trees))
+    assert isinstance(again, pattern_forest.PatternForest)
+    assert again.features == model.features
+    assert again.table.exceptAll(model.table).count() == 0 and model.table.exceptAll(again.table).count() == 0
