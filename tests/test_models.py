@@ -155,3 +155,16 @@ def test_saved_forest_scores_the_same(spark, sf001, scratch):
     a = models.score_model(model, parts).select("_row_file", "_row_index", F.col("p_positive").alias("a"))
     b = models.score_model(again, parts).select("_row_file", "_row_index", F.col("p_positive").alias("b"))
     assert a.join(b, ["_row_file", "_row_index"]).where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_saved_network_scores_the_same(spark, net8, scratch):
+    import os
+
+    net, parts = net8
+    path = os.path.join(scratch, "network")
+    net.save(spark, path)
+    again = network.FittedNetwork.load(spark, path)
+    assert again.shape == net.shape and again.features == net.features and again.history == net.history
+    a = network.score_network(net, parts).select("_row_file", "_row_index", F.col("p_positive").alias("a"))
+    b = network.score_network(again, parts).select("_row_file", "_row_index", F.col("p_positive").alias("b"))
+    assert a.join(b, ["_row_file", "_row_index"]).where(F.col("a") != F.col("b")).count() == 0
