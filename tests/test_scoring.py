@@ -137,3 +137,8 @@ def test_record_stream_survives_restart(spark, sf001, scratch):
 
 def test_stream_query_equals_batch(spark, sf001):
     assert spark_rows(streams.score_stream(spark, sf001)) == spark_rows(evaluation.score_requests(spark, sf001))
+
+
+def test_forest_stream_equals_batch(spark, sf001):
+    streamed = streams.forest_score_stream(spark, sf001)
+    assert spark_rows(streamed) == spark_rows(models.forest_request_scores(spark, sf001))
