@@ -50,6 +50,7 @@ def outcome_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Definite records with the 0/1 label next to the raw outcome."""
     df = clean.with_label(clean.definite(read_records(spark, folder)))
     return df.select("record_id", "received_at", "Corona", "label")
 
@@ -65,14 +66,17 @@ def encode_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The age-60-or-over answer of every row as a 0/1 code."""
     return _encode_all_rows(spark, folder, (AGE,))
 
 
 def encode_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """The sex of every row as a 0/1 code (male 1)."""
     return _encode_all_rows(spark, folder, (SEX,))
 
 
 def encode_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """The known-contact answer of every row as the fixed ordinal code 0/1/2."""
     return _encode_all_rows(spark, folder, (EXPOSURE,))
 
 
@@ -99,6 +103,7 @@ def drop_weak_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded definite records with label 1, the cohort behind the symptom means."""
     return encoded_records(spark, folder).where(F.col("label") == 1)
 
 
@@ -113,38 +118,47 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrecognised_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values no encoder recognises, per column, with the rows carrying them."""
     return clean.unrecognised_tokens(read_records(spark, folder))
 
 
 def pattern_positivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, positives and positivity per distinct pattern of the eight codes."""
     return summary.pattern_positivity(encoded_records(spark, folder))
 
 
 def feature_outcome_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per feature, code and label for all eight features in one table."""
     return summary.feature_outcome_crosstab(encoded_records(spark, folder))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of definite records."""
     return summary.row_count(filter_definite(spark, folder))
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Definite records per outcome value."""
     return summary.outcome_counts(filter_definite(spark, folder))
 
 
 def flag_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of symptom means among positive records."""
     return summary.flag_prevalence(encoded_records(spark, folder))
 
 
 def counts_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Definite records by age-60-or-over code and outcome."""
     return summary.counts_by(encoded_records(spark, folder), AGE)
 
 
 def counts_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Definite records by exposure code and outcome."""
     return summary.counts_by(encoded_records(spark, folder), EXPOSURE)
 
 
 def clinical_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis report: totals, outcomes, age and contact by outcome, symptom means."""
     return summary.clinical_summary(encoded_records(spark, folder))
 
 
@@ -154,20 +168,25 @@ def cohort_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Definite records by each symptom flag, its code and the outcome."""
     return summary.flag_outcome_counts(encoded_records(spark, folder))
 
 
 def top_flags(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
+    """The k symptoms most frequent among positives, ranked."""
     return summary.top_flags(encoded_records(spark, folder), k)
 
 
 def risk_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Positivity per exposure level with difference and ratio to the 'other' level."""
     return summary.risk_by_level(encoded_records(spark, folder), EXPOSURE, baseline=0)
 
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations of all pairs of the eight codes and the label."""
     return correlation.corr_matrix(encoded_records(spark, folder))
 
 
 def label_corr_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Each code's correlation with the label, ranked by signed value."""
     return correlation.label_corr_ranking(encoded_records(spark, folder))

@@ -19,38 +19,47 @@ SPLIT_COLUMNS = ("record_id", "received_at", "label", "split")
 
 
 def keyed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded definite records with the physical row key the splits hash."""
     return encoded_records(spark, folder, row_key=True)
 
 
 def random_parts(df: DataFrame, seed: int = 42) -> DataFrame:
+    """Seeded Bernoulli 80/20 split ('train' / 'test') of keyed rows."""
     return split.random_split(df, ROW_KEY, seed=seed)
 
 
 def stratified_parts(df: DataFrame, seed: int = 42) -> DataFrame:
+    """Stratified 80/20 holdout with exact per-label sizes."""
     return split.stratified_holdout(df, ROW_KEY, 0.2, seed=seed, names=("test", "train"))
 
 
 def three_way_parts(df: DataFrame, seed: int = 42) -> DataFrame:
+    """Stratified 60/20/20 split: 'train', 'validation', 'test'."""
     return split.three_way_split(df, ROW_KEY, 0.2, 0.25, seed=seed)
 
 
 def nested_parts(df: DataFrame, seed: int = 42) -> DataFrame:
+    """64/16/20 split: stratified 20 % test, then an unstratified 20 % validation cut."""
     return split.nested_split(df, ROW_KEY, 0.2, 0.2, seed=seed)
 
 
 def split_random(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """record_id, received_at, label and split of the seeded random 80/20 split."""
     return random_parts(keyed_records(spark, folder), seed).select(*SPLIT_COLUMNS)
 
 
 def split_stratified(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """record_id, received_at, label and split of the stratified 80/20 holdout."""
     return stratified_parts(keyed_records(spark, folder), seed).select(*SPLIT_COLUMNS)
 
 
 def split_three_way(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """record_id, received_at, label and split of the stratified 60/20/20 split."""
     return three_way_parts(keyed_records(spark, folder), seed).select(*SPLIT_COLUMNS)
 
 
 def split_nested(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """record_id, received_at, label and split of the 64/16/20 split."""
     return nested_parts(keyed_records(spark, folder), seed).select(*SPLIT_COLUMNS)
 
 
