@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(name: str):
+    """The query function ``cohortrisk.plans.<module>.<function>`` named by ``name``."""
     module, _, function = name.rpartition(".")
     if not module:
         raise SystemExit(f"give the query as module.function, not {name!r}")
@@ -31,6 +32,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the query and write or show its result."""
     parser = argparse.ArgumentParser(prog="cohortrisk", description="Run one cohortrisk query on a table folder.")
     parser.add_argument("name", help="module.function inside cohortrisk.plans")
     parser.add_argument("folder", help="folder holding test_records.parquet, symptom_requests.parquet, ...")

@@ -84,6 +84,7 @@ ROW_KEY = (ROW_FILE, ROW_INDEX)
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` lives inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
