@@ -46,15 +46,15 @@ def _holdout_summary(scored: DataFrame) -> DataFrame:
 
 def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...]) -> DataFrame:
     out = run_folder(spark, f"{variant.name}-forest-job")
-    encoded = keyed_records(spark, folder)
-    report = summary.clinical_summary(encoded).where(F.col("section").isin(*sections))
+    parts = models.variant_parts(spark, folder, variant)
+    report = summary.clinical_summary(parts).where(F.col("section").isin(*sections))
     # The report and the fit are independent jobs; the scheduler runs them side by side.
     with ThreadPoolExecutor(2) as pool:
         written = pool.submit(write_report, report, f"{out}/summary")
         model = models.trained_forest(spark, folder, variant)
         written.result()
     models.save_model(model, f"{out}/model")
-    scored = models.score_model(model, models.variant_parts(spark, folder, variant))
+    scored = models.score_model(model, parts)
     result = _holdout_summary(scored)
     write_report(result, f"{out}/result")
     return spark.read.parquet(f"{out}/result")
