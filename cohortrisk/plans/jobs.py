@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from cohortrisk.operators import correlation, forest, summary
 from cohortrisk.plans import models
-from cohortrisk.plans.splits import keyed_records
 from cohortrisk.spec import FEATURES, LABEL
 from cohortrisk.workspace import run_folder
 
@@ -67,7 +66,7 @@ def spark_forest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def notebook_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Notebook run: a five-row preview, four summaries, a depth-5 forest, test accuracy."""
-    preview = keyed_records(spark, folder).drop("_row_file", "_row_index").take(5)
+    preview = models.variant_parts(spark, folder, models.SHALLOW_FOREST).drop("_row_file", "_row_index", "split").take(5)
     for row in preview:
         log.info("preview %s", row)
     return _forest_job(spark, folder, models.SHALLOW_FOREST, ("total", "outcome", "prevalence", "age"))
