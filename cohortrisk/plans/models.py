@@ -68,7 +68,8 @@ def spread(df: DataFrame, key=ROW_KEY) -> DataFrame:
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(k) for k in key])
+    # Sorting inside each partition fixes the row order MLlib's bootstrap draws follow, so refits repeat.
+    return df.repartition(target, *[F.col(k) for k in key]).sortWithinPartitions(*key)
 
 
 def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:

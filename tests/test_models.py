@@ -168,3 +168,11 @@ def test_saved_network_scores_the_same(spark, net8, scratch):
     a = network.score_network(net, parts).select("_row_file", "_row_index", F.col("p_positive").alias("a"))
     b = network.score_network(again, parts).select("_row_file", "_row_index", F.col("p_positive").alias("b"))
     assert a.join(b, ["_row_file", "_row_index"]).where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_forest_refit_repeats(spark, sf001):
+    parts = models.variant_parts(spark, sf001, models.SHALLOW_FOREST)
+    small = models.ForestVariant("repeat-check", models.random_parts, max_depth=5, num_trees=10)
+    a = models.probability_table(spark, models.fit_variant(parts, small))
+    b = models.probability_table(spark, models.fit_variant(parts, small))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
