@@ -10,7 +10,6 @@ to be deleted first.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,22 +18,13 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local-mode session (tests, a laptop) without the setting gets a
-    fresh folder under the system temp directory; on a cluster the setting is
-    required, because a machine-local folder is invisible to the executors.
+    The setting is required: a folder of one machine would be invisible to the
+    executors and to a restarted driver.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage before running this job")
-    root = tempfile.mkdtemp(prefix="cohortrisk-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
