@@ -16,8 +16,8 @@ checked exactly:
 1. Each bucket's best-connected text is its centre, and every member is
    compared with it: as many pairs as members.
 2. Members that are not near the centre are compared with the others of their
-   bucket, unless their distances to the centre prove them too far apart (the
-   distance obeys the triangle inequality).
+   bucket, unless both are in one class by now or their distances to the centre
+   prove them too far apart (the distance obeys the triangle inequality).
 
 A pair that neither step compares is either joined through the centre or
 provably not a near-copy, so no link found by the buckets is lost, and no
@@ -31,10 +31,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from ..workspace import materialize
 from .textscan import BASE, Scan, blocks, mix, runs, uniform
@@ -45,6 +45,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 21, 6
 #: Darts thrown at a text for each coordinate, beyond the logarithm of their number; a text left with an empty coordinate gets more.
 SPARE_DARTS = 3.0
+#: Places of the filter that finds the texts to compare.
+FILTER_BITS = 23
 
 
 def darts(row: np.ndarray, element: np.ndarray, weight: np.ndarray, rows: int, k: int) -> np.ndarray:
@@ -136,13 +138,30 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(out)
 
 
-def similarities(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The exact similarity of the texts of each pair (``a``, ``b``) of document ids."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("own")), "shingle-sets")
-    side = {x: sets.select(F.col("doc_id").alias(x), F.col("own").alias(f"{x}_set")) for x in "ab"}
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", (both / (F.size("a_set") + F.size("b_set") - both)).alias("similarity"))
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``own``, the shingle numbers, of at least the documents whose ``doc_id`` is in ``wanted``.
+
+    Texts stay where they are: a bitmap of fixed size tells each task which of
+    its documents may be wanted, and only their shingles are sent on.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_BITS) + 1  # Spark numbers the places of a bitmap from 1
+    maps = wanted.groupBy(F.bitmap_bucket_number(place).alias("nth")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in maps.collect():  # 256 rows of 4 KB at most
+        bits[(row.nth - 1) * 4096 : row.nth * 4096] = np.frombuffer(bytes(row.bits), np.uint8)
+
+    @arrow_udf(BooleanType())
+    def may_be_wanted(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False) - 1
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    near = docs.select("doc_id", "text").where(may_be_wanted(place))
+    return materialize(near.select("doc_id", shingle_set("text").alias("own")), "shingle-sets")
+
+
+def distance(a: str, b: str) -> Column:
+    """One less the share of two sets' elements that both have."""
+    return 2 - 1 / (1 - F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b)))
 
 
 def links(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -151,22 +170,35 @@ def links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(members.join(crowded, "bucket"), "shared-buckets")
     rank = shared.groupBy("doc_id").agg(F.sum("n").alias("degree"))
-    centre = F.max(F.struct("degree", (-F.col("doc_id")).alias("first")))
-    centres = shared.join(rank, "doc_id").groupBy("bucket").agg((-centre["first"]).alias("centre"))
-    spokes = materialize(shared.join(centres, "bucket").select("bucket", "doc_id", "centre"), "bucket-centres")
-    star = spokes.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
-    checked = materialize(similarities(star, docs), "centre-similarities")
-
-    far = 1 - F.coalesce("similarity", F.lit(1.0))
-    placed = spokes.join(checked, (F.col("doc_id") == F.col("a")) & (F.col("centre") == F.col("b")), "left").select("bucket", "doc_id", "centre", far.alias("far"))
-    placed = materialize(placed, "centre-distances")
+    best = F.max(F.struct("degree", (-F.col("doc_id")).alias("first")))
+    centres = shared.join(rank, "doc_id").groupBy("bucket").agg((-best["first"]).alias("centre"))
+    spokes = materialize(shared.join(centres, "bucket").select("bucket", "doc_id", "centre").where("doc_id <> centre"), "bucket-centres")
+
+    sets = shingle_sets(docs, shared.select("doc_id"))
+    of_a, of_b = (sets.select(F.col("doc_id").alias(x), F.col("own").alias(f"{x}_set")) for x in "ab")
+    star = spokes.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    checked = star.join(of_a, "a").join(of_b, "b").select("a", "b", distance("a_set", "b_set").alias("far"))
+    checked = materialize(checked, "centre-distances")
     limit = 1 - SIMILARITY + 1e-9
-    loose = placed.where(F.col("far") > limit).select("bucket", F.col("doc_id").alias("x"), F.col("far").alias("x_far"))
-    others = placed.where("doc_id <> centre").select("bucket", F.col("doc_id").alias("y"), F.col("far").alias("y_far"))
-    possible = (F.abs(F.col("x_far") - F.col("y_far")) <= limit) & ((F.col("y_far") <= limit) | (F.col("x") < F.col("y")))
-    rest = loose.join(others, "bucket").where(possible).select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
-    found = checked.unionByName(similarities(materialize(rest, "further-pairs"), docs))
-    return found.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    found = checked.where(F.col("far") <= limit).select("a", "b")
+
+    # Members of buckets in which some text is not near the centre. Classes that the centres have joined need no further link.
+    placed = spokes.join(checked.withColumnsRenamed({"a": "doc_id", "b": "centre"}), ["doc_id", "centre"])
+    open_buckets = placed.where(F.col("far") > limit).select("bucket").distinct()
+    joined = components(found)
+    rest = placed.join(open_buckets, "bucket", "left_semi").join(joined, "doc_id", "left").join(sets, "doc_id")
+    rest = materialize(rest.select("bucket", "doc_id", "far", F.coalesce("class_id", "doc_id").alias("class_id"), "own"), "open-buckets")
+    x, y = (rest.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in rest.columns[1:])) for side in "xy")
+    possible = (
+        (F.col("x_class_id") != F.col("y_class_id"))
+        & (F.abs(F.col("x_far") - F.col("y_far")) <= limit)
+        & ((F.col("y_far") <= limit) | (F.col("x_doc_id") < F.col("y_doc_id")))
+        & (F.least(F.size("x_own"), F.size("y_own")) >= SIMILARITY * F.greatest(F.size("x_own"), F.size("y_own")))
+    )
+    # The sets are compared inside the join, so that only near-copies leave it.
+    near = possible & (distance("x_own", "y_own") <= limit)
+    further = x.where(F.col("x_far") > limit).join(y, "bucket").where(near).select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b"))
+    return found.unionByName(further.distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
