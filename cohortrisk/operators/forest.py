@@ -4,9 +4,7 @@ Training is MLlib's distributed tree induction: executors aggregate split
 statistics over binned rows, the driver only grows the (small) trees. The
 input rows are used as they are, repeats included: simply collapsing
 identical rows into weights would change the bootstrap, since MLlib scales a
-row's Poisson draw by its weight. For inputs far larger than their feature
-space, :mod:`cohortrisk.operators.pattern_forest` collapses them and draws
-the bootstrap per pattern instead, which keeps its distribution.
+row's Poisson draw by its weight.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from pyspark.sql import functions as F
 
 from cohortrisk.spec import FEATURES, LABEL
 
-MAX_CLASSES = 1_000
-
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced class weights: label, rows, weight = N / (classes * rows).
@@ -38,17 +34,9 @@ def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def with_class_weights(train: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
-    """Attach each row's balanced class weight.
-
-    The weight table has one row per label; its size is checked before it is
-    broadcast, so a mislabelled input with many distinct labels falls back to
-    a shuffle join instead of flooding the executors.
-    """
-    weights = class_weights(train, label).select(label, F.col("weight").alias(out))
-    n = weights.limit(MAX_CLASSES + 1).count()
-    if n <= MAX_CLASSES:
-        weights = F.broadcast(weights)
-    return train.join(weights, on=label, how="inner")
+    """Attach each row's balanced class weight; the label is 0 or 1, so the weights are two constants."""
+    weights = {r[label]: r["weight"] for r in class_weights(train, label).where(F.col(label).isin(0, 1)).collect()}
+    return train.withColumn(out, F.when(F.col(label) == 1, F.lit(weights.get(1))).otherwise(F.lit(weights.get(0))))
 
 
 def forest_pipeline(
@@ -125,3 +113,20 @@ def tabulate_forest(spark: SparkSession, model: PipelineModel, features: Sequenc
     scored = score_forest(model, grid).select(*features, "p_positive")
     rows = scored.collect()
     return spark.createDataFrame([tuple(r) for r in rows], scored.schema)
+
+
+def score_by_table(table: DataFrame, features: Sequence[str], df: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add p_positive (looked up from ``table``) and prediction (1 iff p_positive > threshold).
+
+    The table has one row per pattern of the code domain (its size is fixed
+    by the code ranges, not by the data), so the join never shuffles the rows.
+    """
+    keys = list(features)
+    table = table.select(*[F.col(f).alias(f"_k_{f}") for f in keys], F.col("p_positive").alias("_p"))
+    cond = [F.col(f).cast("int") == F.col(f"_k_{f}") for f in keys]
+    joined = df.join(F.broadcast(table), on=cond, how="left")
+    return (
+        joined.withColumn("p_positive", F.col("_p"))
+        .withColumn("prediction", (F.col("p_positive") > F.lit(threshold)).cast("int"))
+        .drop("_p", *[f"_k_{f}" for f in keys])
+    )

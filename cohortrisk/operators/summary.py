@@ -118,10 +118,6 @@ def risk_by_level(encoded: DataFrame, column: str = EXPOSURE, baseline: int = 0,
         levels.withColumn("_base", base)
         .withColumn("diff", (F.col("positivity") - F.col("_base")).cast("double"))
         .withColumn("ratio", F.try_divide(F.col("positivity"), F.col("_base")).cast("double"))
-        .withColumn(
-            "ratio",
-            F.when(F.col(column) == F.lit(baseline), F.lit(1.0)).otherwise(F.col("ratio")),
-        )
         .drop("_base")
     )
 

@@ -8,7 +8,6 @@ request scoring, and returns a small result DataFrame.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from cohortrisk.plans import models
 from cohortrisk.spec import FEATURES, LABEL
 from cohortrisk.workspace import run_folder
 
-log = logging.getLogger(__name__)
 
 
 def _hit() -> F.Column:
@@ -43,14 +41,16 @@ def _holdout_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...]) -> DataFrame:
+def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...], preview_rows: int = 0) -> DataFrame:
     out = run_folder(spark, f"{variant.name}-forest-job")
     parts = models.variant_parts(spark, folder, variant)
+    if preview_rows:
+        write_report(parts.drop("_row_file", "_row_index", "split").limit(preview_rows), f"{out}/preview")
     report = summary.clinical_summary(parts).where(F.col("section").isin(*sections))
     # The report and the fit are independent jobs; the scheduler runs them side by side.
     with ThreadPoolExecutor(2) as pool:
         written = pool.submit(write_report, report, f"{out}/summary")
-        model = models.trained_forest(spark, folder, variant)
+        model = models.fit_variant(parts, variant)
         written.result()
     models.save_model(model, f"{out}/model")
     scored = models.score_model(model, parts)
@@ -66,10 +66,7 @@ def spark_forest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def notebook_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Notebook run: a five-row preview, four summaries, a depth-5 forest, test accuracy."""
-    preview = models.variant_parts(spark, folder, models.SHALLOW_FOREST).drop("_row_file", "_row_index", "split").take(5)
-    for row in preview:
-        log.info("preview %s", row)
-    return _forest_job(spark, folder, models.SHALLOW_FOREST, ("total", "outcome", "prevalence", "age"))
+    return _forest_job(spark, folder, models.SHALLOW_FOREST, ("total", "outcome", "prevalence", "age"), preview_rows=5)
 
 
 BALANCED_SCHEMA = T.StructType(
@@ -93,7 +90,7 @@ def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     with ThreadPoolExecutor(2) as pool:
         ranking = pool.submit(write_report, correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
         weights = pool.submit(write_report, forest.class_weights(train), f"{out}/class_weights")
-        model = models.trained_forest(spark, folder, models.BALANCED_FOREST)
+        model = models.fit_variant(parts, models.BALANCED_FOREST)
         ranking.result()
         weights.result()
     models.save_model(model, f"{out}/model")

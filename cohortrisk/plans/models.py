@@ -1,13 +1,11 @@
 """Trained-model queries: forests fitted on the record splits, and their scores.
 
-A fitted model is kept per session, table folder and variant, so scoring
-records, scoring requests in batch and scoring the request stream all use the
-same model, fitted once, as the form on top of a trained model would.
+Every query fits on the tables as they are when it runs. To score several
+inputs with one model, fit it with :func:`trained_forest` and pass it on.
 """
 
 from __future__ import annotations
 
-import os
 import threading
 import weakref
 from dataclasses import dataclass
@@ -18,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.operators import clean, forest, pattern_forest, scoring
+from cohortrisk.operators import clean, forest, scoring
 from cohortrisk.plans.splits import keyed_records, random_parts, three_way_parts
 from cohortrisk.sources.tables import ROW_KEY, read_requests
 from cohortrisk.spec import BALANCED_FOREST_ANSWER, FEATURES, FOREST_ANSWER, SHORT_ANSWER, AnswerText
@@ -46,57 +44,29 @@ MAIN_FOREST = ForestVariant("main", random_parts, max_depth=10)
 SHALLOW_FOREST = ForestVariant("shallow", random_parts, max_depth=5)
 BALANCED_FOREST = ForestVariant("balanced", three_way_parts, max_depth=30, balanced=True)
 
-# Above this many training rows, forests are fitted on pattern counts (see
-# cohortrisk.operators.pattern_forest) instead of on the rows themselves.
-PATTERN_MIN_ROWS = 5_000_000
+# A forest is fitted on at most about this many training rows, drawn by a hash
+# of the row key, in a fixed number of sorted shards. The same table gives the
+# same forest on any cluster. Scores and metrics use every row.
+MAX_ROWS = 2_000_000
+SHARDS = 8
 
-ForestModel = PipelineModel | pattern_forest.PatternForest
 
-_models: dict[tuple, ForestModel] = {}
-_parts: dict[tuple, DataFrame] = {}
-_lock = threading.Lock()
-
-
-def spread(df: DataFrame, key=ROW_KEY) -> DataFrame:
-    """Hash-partition a small input by its row key so every core trains.
-
-    A table stored as one or two row groups is read by one or two tasks;
-    tree induction then runs on those alone. Inputs that already have at
-    least one partition per core are left as they are, so large inputs are
-    never reshuffled.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Sorting inside each partition fixes the row order MLlib's bootstrap draws follow, so refits repeat.
-    return df.repartition(target, *[F.col(k) for k in key]).sortWithinPartitions(*key)
+def training_sample(train: DataFrame, max_rows: int, shards: int, key=ROW_KEY) -> DataFrame:
+    """About ``max_rows`` of the rows (all, if there are fewer), in ``shards`` partitions sorted by key."""
+    share = min(1.0, max_rows / max(1, train.count()))
+    drawn = F.pmod(F.xxhash64(F.lit("training-sample"), *key), F.lit(1 << 30)) < int(share * (1 << 30))
+    return train.where(drawn).repartition(shards, *key).sortWithinPartitions(*key)
 
 
-def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:
-    """Fit the variant's forest on the rows of ``parts`` whose split is 'train'.
-
-    One aggregate counts the training rows per pattern; past
-    ``PATTERN_MIN_ROWS`` rows (and with a bounded pattern table) the trees
-    are fitted on those counts, otherwise MLlib fits the rows directly.
-    """
+def fit_variant(parts: DataFrame, variant: ForestVariant, max_rows: int = MAX_ROWS) -> PipelineModel:
+    """Fit the variant's forest on the rows of ``parts`` whose split is 'train', at most about ``max_rows`` of them."""
     train = parts.where(F.col("split") == "train")
     weight_col = None
     if variant.balanced:
         train = forest.with_class_weights(train, out="weight")
         weight_col = "weight"
-    counts = pattern_forest.pattern_counts(train, FEATURES, "label", weight_col)
-    if counts is not None and sum(c[2] for c in counts) >= PATTERN_MIN_ROWS:
-        return pattern_forest.fit_pattern_forest(
-            parts.sparkSession,
-            counts,
-            FEATURES,
-            clean.code_domain(features=FEATURES),
-            num_trees=variant.num_trees,
-            max_depth=variant.max_depth,
-            seed=variant.seed,
-        )
-    train = spread(train.select(*ROW_KEY, *FEATURES, "label", *([weight_col] if weight_col else [])))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select(*ROW_KEY, *FEATURES, "label", *([weight_col] if weight_col else []))
+    train = training_sample(train, max_rows, SHARDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest.fit_forest(
             train,
@@ -112,12 +82,11 @@ def fit_variant(parts: DataFrame, variant: ForestVariant) -> ForestModel:
 
 # Probability tables live as long as their model does (keyed weakly by the model).
 _tables: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+_lock = threading.Lock()
 
 
-def probability_table(spark: SparkSession, model: ForestModel) -> DataFrame:
+def probability_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """The forest's P(positive) for every pattern of the code domain, computed once per model."""
-    if isinstance(model, pattern_forest.PatternForest):
-        return model.table
     with _lock:
         table = _tables.get(model)
     if table is None:
@@ -127,71 +96,46 @@ def probability_table(spark: SparkSession, model: ForestModel) -> DataFrame:
     return table
 
 
-def score_model(model: ForestModel, df: DataFrame) -> DataFrame:
-    """Add p_positive and prediction (1 iff p_positive > 0.5) with either kind of forest.
+def score_model(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add p_positive and prediction (1 iff p_positive > 0.5) with a fitted forest.
 
     Rows carry encoded codes, so their pattern is one of the code domain's:
     scoring is a broadcast lookup in the model's probability table, which
     gives exactly what running the trees on every row would, without the
     per-row tree walks.
     """
-    return pattern_forest.score_by_table(probability_table(df.sparkSession, model), FEATURES, df)
+    return forest.score_by_table(probability_table(df.sparkSession, model), FEATURES, df)
 
 
-def save_model(model: ForestModel, path: str) -> None:
+def save_model(model: PipelineModel, path: str) -> None:
     """Keep a fitted forest, with its feature order, for later request scoring."""
-    if isinstance(model, pattern_forest.PatternForest):
-        model.save(path)
-    else:
-        model.write().overwrite().save(path)
-
-
-def load_model(spark: SparkSession, path: str, num_trees: int = 100) -> ForestModel:
-    """Read a forest written by :func:`save_model`, of either kind."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/probability")
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return pattern_forest.PatternForest.load(spark, path, num_trees)
-    return PipelineModel.load(path)
+    model.write().overwrite().save(path)
 
 
-def _key(spark: SparkSession, folder: str, name: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), name)
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Read a forest written by :func:`save_model`."""
+    return PipelineModel.load(path)
 
 
 def variant_parts(spark: SparkSession, folder: str, variant: ForestVariant) -> DataFrame:
-    """The encoded records with the variant's split, written once as a compact table.
+    """The encoded records as they are now, with the variant's split, written as a compact table.
 
     Training and scoring read the split several times; reading the written
     integer table is far cheaper than re-running the split over the raw
     extract each time.
     """
-    key = _key(spark, folder, variant.split.__name__)
-    with _lock:
-        parts = _parts.get(key)
-    if parts is None:
-        parts = materialize(variant.split(keyed_records(spark, folder)), f"{variant.split.__name__}-parts")
-        with _lock:
-            _parts[key] = parts
-    return parts
+    return materialize(variant.split(keyed_records(spark, folder)), f"{variant.split.__name__}-parts")
 
 
-def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) -> ForestModel:
-    """The variant's forest for this table folder, fitted on first use."""
-    key = _key(spark, folder, variant.name)
-    with _lock:
-        model = _models.get(key)
-    if model is None:
-        model = fit_variant(variant_parts(spark, folder, variant), variant)
-        with _lock:
-            _models[key] = model
-    return model
+def trained_forest(spark: SparkSession, folder: str, variant: ForestVariant) -> PipelineModel:
+    """The variant's forest, fitted on this folder's records as they are now."""
+    return fit_variant(variant_parts(spark, folder, variant), variant)
 
 
 def forest_record_scores(spark: SparkSession, folder: str, variant: ForestVariant) -> DataFrame:
     """Every definite record with its split, prediction and p_positive."""
-    model = trained_forest(spark, folder, variant)
-    return score_model(model, variant_parts(spark, folder, variant)).select(*SCORE_COLUMNS)
+    parts = variant_parts(spark, folder, variant)
+    return score_model(fit_variant(parts, variant), parts).select(*SCORE_COLUMNS)
 
 
 def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +153,7 @@ def balanced_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return forest_record_scores(spark, folder, BALANCED_FOREST)
 
 
-def forest_scorer(model: ForestModel) -> Callable[[DataFrame], DataFrame]:
+def forest_scorer(model: PipelineModel) -> Callable[[DataFrame], DataFrame]:
     """A scorer for encoded rows (batch or streaming) backed by a fitted forest."""
     return lambda df: score_model(model, df)
 

@@ -193,7 +193,7 @@ WITH {ENCODED}, levels AS (
 )
 SELECT Known_contact, rows, positives, positivity,
        positivity - base AS diff,
-       CASE WHEN Known_contact = 0 THEN 1.0 WHEN base = 0 THEN NULL ELSE positivity / base END AS ratio
+       CASE WHEN base = 0 THEN NULL ELSE positivity / base END AS ratio
 FROM based
 """
 

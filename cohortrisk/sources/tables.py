@@ -99,8 +99,9 @@ def read_table(
     """Read table ``name`` from ``folder`` with its declared schema.
 
     With ``row_key`` the two ``ROW_KEY`` columns are attached from the file
-    metadata; this costs nothing at scan time and gives splits a stable key
-    even for rows that repeat exactly.
+    metadata: the file's path below the table's root (partition folders may
+    repeat file names) and the row's place in it. This costs next to nothing
+    and gives splits a stable key even for rows that repeat exactly.
     """
     schema = schema if schema is not None else SCHEMAS.get(name)
     reader = spark.read
@@ -110,7 +111,7 @@ def read_table(
     if row_key:
         df = df.select(
             "*",
-            F.col("_metadata.file_name").alias(ROW_FILE),
+            F.regexp_replace(F.col("_metadata.file_path"), rf"^.*/{name}\.parquet/?", "").alias(ROW_FILE),
             F.col("_metadata.row_index").alias(ROW_INDEX),
         )
     return df
