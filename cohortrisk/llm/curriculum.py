@@ -90,7 +90,7 @@ def mix(sizes: DataFrame, sources: DataFrame, seed: int, max_repeats: int) -> Da
     def one_pass(i: int) -> Column:
         begin = F.col("own") + F.col("source_size") * i
         words = F.greatest(F.lit(0).cast("long"), F.least(F.col("size"), goal - begin))
-        return F.struct(words.alias("words"), due(begin / F.col("target")).alias("position"))
+        return F.struct(words.alias("words"), due(F.try_divide(begin, F.col("target"))).alias("position"))
 
     passes = F.filter(F.array(*(one_pass(i) for i in range(max_repeats))), lambda p: p["words"] > 0)
     taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"])
@@ -100,7 +100,7 @@ def mix(sizes: DataFrame, sources: DataFrame, seed: int, max_repeats: int) -> Da
 def due(share: Column) -> Column:
     """The time at which a source's demand reaches ``share`` of its total: the inverse of the weight line's integral."""
     a, b = F.col("weight_start"), F.col("weight_end")
-    return F.coalesce(share * (a + b) / (a + F.sqrt(a * a + (b * b - a * a) * F.least(share, F.lit(1.0)))), F.lit(0.0))
+    return F.coalesce(F.try_divide(share * (a + b), a + F.sqrt(a * a + (b * b - a * a) * F.least(share, F.lit(1.0)))), F.lit(0.0))
 
 
 def curriculum(docs: DataFrame, mixed: DataFrame) -> DataFrame:

@@ -78,8 +78,11 @@ class Pool:
         left = sum(piece[0] for piece in self.pieces)
         for window, shorter in zip(self.windows, (*self.windows[1:], 0)):
             while left >= window and self.pieces[-1][0] > shorter:
-                first = self.pieces.pop()
-                yield window, [first, *self.fill(window - first[0])]
+                length, document, start = self.pieces.pop()
+                if length > window:  # too few tokens were left for its own tier
+                    insort(self.pieces, (length - window, document, start + window))
+                    length = window
+                yield window, [(length, document, start), *self.fill(window - length)]
                 left -= window
         while left:
             window = 1 << (left.bit_length() - 1)
