@@ -7,27 +7,25 @@ on the same input always gives the same assignment, and rows that repeat
 exactly still draw independently.
 
 Exact sizes ("hold out ceil(f * n) rows, shared among labels by largest
-remainder") need per-stratum ranks by draw. A window partitioned by the label
-would push a whole class through one task, so instead:
-
-1. count rows per stratum (one small aggregate) and derive the cut ranks;
-2. because draws are uniform, the row of rank ``c`` in a stratum of ``n``
-   rows has a draw near ``c / n``; a band of a few standard deviations around
-   that point is counted exactly in one more aggregate, which yields the
-   number of rows below the band;
-3. rows outside every band are assigned by comparing their draw with the
-   band edges (a projection, no shuffle); only the rows inside a band, about
-   ``16 * sqrt(n)`` per cut, are ranked with a window and offset by the count
-   below the band.
-
-If a band misses its cut (odds far below 1e-12 with the default margin) it
-is widened and recounted, ending with the whole range, so the result is
-always exact.
+remainder") mean that the rows of each label up to a certain rank by draw are
+held out. Ranking a whole class would push it through one task, so only the
+row *at* that rank is looked up, and every row is compared with it:
+
+1. count the rows of each label, which gives the ranks to cut at;
+2. because draws are uniform, the row of rank ``c`` among ``n`` has a draw near
+   ``c / n``. Count the rows below and inside a band of a few standard
+   deviations around that point. Should the cut lie outside, the counts tell on
+   which side, and the next band is placed there;
+3. rank the rows inside the band, about ``16 * sqrt(n)``, and keep the draw and
+   key of the one at the cut.
+
+The result is a projection of the input: one scan, no shuffle, no window.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 from typing import Any, Mapping, Sequence
 
@@ -35,11 +33,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.spec import LABEL
-from cohortrisk.workspace import materialize
 
 DRAW_BITS = 53
 DRAW_SPAN = 1 << DRAW_BITS
-MAX_STRATA = 10_000
+STRATA = (0, 1)
 _MARGIN_SIGMAS = 8.0
 _MARGIN_ROWS = 32
 
@@ -75,6 +72,13 @@ def random_split(
     return df.withColumn(out, last if expr is None else expr.otherwise(last))
 
 
+def training_sample(train: DataFrame, max_rows: int, shards: int, key: Sequence[str]) -> DataFrame:
+    """About ``max_rows`` of the rows (all, if there are fewer), in ``shards`` partitions sorted by key."""
+    share = min(1.0, max_rows / max(1, train.count()))
+    drawn = F.pmod(F.xxhash64(F.lit("training-sample"), *key), F.lit(1 << 30)) < int(share * (1 << 30))
+    return train.where(drawn).repartition(shards, *key).sortWithinPartitions(*key)
+
+
 def holdout_quota(counts: Mapping[Any, int], fraction: float | Fraction | str) -> dict[Any, int]:
     """Exact per-stratum sizes of a holdout of ``fraction``.
 
@@ -100,143 +104,102 @@ def _sort_key(k: Any) -> tuple:
     return (k is None, k)
 
 
-def stratum_counts(df: DataFrame, stratum: Column) -> dict[Any, int]:
-    """Rows per stratum value, collected (bounded by ``MAX_STRATA``)."""
-    rows = df.groupBy(stratum.alias("_s")).agg(F.count(F.lit(1)).alias("_n")).limit(MAX_STRATA + 1).collect()
-    if len(rows) > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} strata; stratify on a coarser column")
-    return {r["_s"]: int(r["_n"]) for r in rows}
-
-
-def _lit_map(values: Mapping[Any, Any]) -> Column:
-    items = []
-    for k, v in values.items():
-        items += [F.lit(k), F.lit(v) if not isinstance(v, (list, tuple)) else F.array(*[F.lit(int(x)) for x in v]).cast("array<long>")]
-    return F.create_map(*items)
-
-
-def _lookup(values: Mapping[Any, Any], s: Column) -> Column:
-    return F.try_element_at(_lit_map(values), s) if values else F.lit(None)
-
-
-def _bands(counts: Mapping[Any, int], cuts: Mapping[Any, list[int]], widen: float) -> dict[Any, list[dict]]:
-    """Per stratum, disjoint draw bands [lo, hi) that should contain the interior cuts."""
-    out: dict[Any, list[dict]] = {}
-    for s, cs in cuts.items():
-        n = counts.get(s, 0)
-        raw = []
-        for c in cs:
-            if c <= 0 or c >= n:
-                continue
-            m = (_MARGIN_SIGMAS * math.sqrt(c * (n - c) / n) + _MARGIN_ROWS) * widen
-            lo = max(0, math.floor((c - m) / n * DRAW_SPAN))
-            hi = min(DRAW_SPAN, math.ceil((c + m) / n * DRAW_SPAN))
-            if widen >= 1e6:
-                lo, hi = 0, DRAW_SPAN
-            raw.append([lo, hi, [c]])
-        raw.sort()
-        merged: list[list] = []
-        for lo, hi, c in raw:
-            if merged and lo < merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], hi)
-                merged[-1][2] += c
-            else:
-                merged.append([lo, hi, list(c)])
-        out[s] = [{"lo": lo, "hi": hi, "cuts": sorted(c)} for lo, hi, c in merged]
-    return out
-
-
-def assign_by_rank(
+def stratum_counts(df: DataFrame, stratum: Column) -> dict[int, int]:
+    """Rows of stratum 0 and of stratum 1, from one global aggregate."""
+    row = df.agg(*[F.count_if(stratum == s).alias(f"n{s}") for s in STRATA]).first()
+    return {s: row[f"n{s}"] for s in STRATA}
+
+
+@dataclass
+class _Cut:
+    """A rank to find in a stratum, and the interval of draws [lo, hi) known to hold it.
+
+    ``below`` rows of the stratum draw less than ``lo`` and ``rows`` rows lie in the interval.
+    """
+
+    stratum: int
+    rank: int
+    rows: int
+    below: int = 0
+    lo: int = 0
+    hi: int = DRAW_SPAN
+    found: bool = False
+
+    def band(self) -> tuple[int, int]:
+        """Where in the interval the row of this rank should be, with a margin on both sides."""
+        at = self.rank - self.below
+        margin = _MARGIN_SIGMAS * math.sqrt(at * (self.rows - at) / self.rows) + _MARGIN_ROWS
+        width = self.hi - self.lo
+        first = math.floor(max(0, at - margin) / self.rows * width)
+        last = math.ceil(min(self.rows, at + margin) / self.rows * width)
+        return self.lo + first, self.lo + last
+
+    def narrow(self, lo: int, hi: int, below: int, inside: int) -> None:
+        """Go on with the part of the interval that holds the rank, given the counts of the band [lo, hi)."""
+        end = self.below + self.rows
+        if self.rank <= below:
+            self.hi, self.rows = lo, below - self.below
+        elif self.rank <= below + inside:
+            self.lo, self.hi, self.below, self.rows, self.found = lo, hi, below, inside, True
+        else:
+            self.lo, self.below, self.rows = hi, below + inside, end - below - inside
+
+
+def _rows_at(df: DataFrame, key: Sequence[str], cuts: Sequence[_Cut]) -> list:
+    """Draw and key of the row at each cut. ``df`` has ``_stratum``, ``_draw`` and the key columns."""
+    s, d = F.col("_stratum"), F.col("_draw")
+    while open_cuts := [c for c in cuts if not c.found]:
+        bands = [c.band() for c in open_cuts]
+        counts = []
+        for i, (cut, (lo, hi)) in enumerate(zip(open_cuts, bands)):
+            counts.append(F.count_if((s == cut.stratum) & (d < lo)).alias(f"below{i}"))
+            counts.append(F.count_if((s == cut.stratum) & (d >= lo) & (d < hi)).alias(f"inside{i}"))
+        row = df.agg(*counts).first()
+        for i, (cut, (lo, hi)) in enumerate(zip(open_cuts, bands)):
+            cut.narrow(lo, hi, row[f"below{i}"], row[f"inside{i}"])
+    if not cuts:
+        return []
+    inside = [F.when((s == c.stratum) & (d >= c.lo) & (d < c.hi), F.lit(i)) for i, c in enumerate(cuts)]
+    members = df.select("*", F.explode(F.array_compact(F.array(*inside))).alias("_cut"))
+    wanted = F.element_at(F.array(*[F.lit(c.rank - c.below) for c in cuts]), F.col("_cut") + 1)
+    rank = F.row_number().over(Window.partitionBy("_cut").orderBy("_draw", *key))
+    return members.withColumn("_rank", rank).where(F.col("_rank") == wanted).orderBy("_cut").collect()
+
+
+def segment_by_rank(
     df: DataFrame,
     stratum: Column,
     key: Sequence[str],
-    cuts: Mapping[Any, list[int]],
-    counts: Mapping[Any, int],
+    cuts: Mapping[int, Sequence[int]],
+    counts: Mapping[int, int],
     *,
     seed: int,
     salt: str,
-    out: str = "_segment",
-) -> DataFrame:
-    """Segment index per row from its rank by draw within its stratum.
+) -> Column:
+    """A row's segment by its rank within its stratum, as a comparison with the rows at the cuts.
 
-    ``cuts[s]`` holds ascending ranks; a row of rank r (1-based, by draw then
-    key) gets the number of cuts c with r > c. Counts per stratum are given
-    (from ``stratum_counts`` or exact quota arithmetic).
+    ``cuts[s]`` holds ascending ranks and ``counts[s]`` the stratum's rows. A
+    row of rank r (1-based, by draw, then key) gets the number of cuts c with
+    r > c. The key must be unique. Rows of a stratum without cuts, a null one
+    included, get NULL.
     """
-    base = df.withColumn("_draw", draw(key, seed, salt)).withColumn("_stratum", stratum)
-    s = F.col("_stratum")
-    d = F.col("_draw")
-    widen = 1.0
-    while True:
-        bands = _bands(counts, cuts, widen)
-        slots = max((len(b) for b in bands.values()), default=0)
-        if slots == 0:
-            below = {}
-            break
-        aggs = []
-        for j in range(slots):
-            lo = _lookup({k: b[j]["lo"] for k, b in bands.items() if len(b) > j}, s)
-            hi = _lookup({k: b[j]["hi"] for k, b in bands.items() if len(b) > j}, s)
-            aggs += [
-                F.sum(F.when(d < lo, 1).otherwise(0)).cast("long").alias(f"_below{j}"),
-                F.sum(F.when((d >= lo) & (d < hi), 1).otherwise(0)).cast("long").alias(f"_in{j}"),
-            ]
-        rows = base.groupBy(s.alias("_s")).agg(*aggs).collect()
-        below, ok = {}, True
-        for r in rows:
-            for j, band in enumerate(bands.get(r["_s"], [])):
-                b, i = int(r[f"_below{j}"]), int(r[f"_in{j}"])
-                below[(r["_s"], j)] = b
-                if not all(b <= c <= b + i for c in band["cuts"]):
-                    ok = False
-        if ok:
-            break
-        widen *= 1e6 if widen >= 256 else 16
-
-    zero = {k: sum(1 for c in cs if c <= 0) for k, cs in cuts.items()}
-    zero_c = F.coalesce(_lookup(zero, s), F.lit(0))
-    band_of = None
-    outside = zero_c
-    for j in range(slots):
-        have = {k: b for k, b in bands.items() if len(b) > j}
-        lo = _lookup({k: b[j]["lo"] for k, b in have.items()}, s)
-        hi = _lookup({k: b[j]["hi"] for k, b in have.items()}, s)
-        n_cuts = _lookup({k: len(b[j]["cuts"]) for k, b in have.items()}, s)
-        inside = F.coalesce((d >= lo) & (d < hi), F.lit(False))
-        band_of = F.when(inside, F.lit(j)) if band_of is None else band_of.when(inside, F.lit(j))
-        outside = outside + F.when(F.coalesce(d >= hi, F.lit(False)), n_cuts).otherwise(F.lit(0))
-    if band_of is None:
-        return base.withColumn(out, zero_c.cast("int")).drop("_draw", "_stratum")
-
-    tagged = base.withColumn("_band", band_of)
-    plain = tagged.where(F.col("_band").isNull()).withColumn(out, outside.cast("int"))
-
-    b = F.col("_band")
-    before_expr, below_expr, cuts_expr = None, None, None
-    for j in range(slots):
-        have = {k: bd for k, bd in bands.items() if len(bd) > j}
-        before = {k: zero.get(k, 0) + sum(len(x["cuts"]) for x in bd[:j]) for k, bd in have.items()}
-        pick = b == F.lit(j)
-        vals = (
-            _lookup(before, s),
-            _lookup({k: below[(k, j)] for k in have if (k, j) in below}, s),
-            _lookup({k: bd[j]["cuts"] for k, bd in have.items()}, s),
-        )
-        if before_expr is None:
-            before_expr, below_expr, cuts_expr = (F.when(pick, v) for v in vals)
-        else:
-            before_expr, below_expr, cuts_expr = (e.when(pick, v) for e, v in zip((before_expr, below_expr, cuts_expr), vals))
-    order = Window.partitionBy("_stratum", "_band").orderBy("_draw", *key)
-    rank = below_expr + F.row_number().over(order)
-    ranked = tagged.where(b.isNotNull()).withColumn("_rank", rank)
-    seg = before_expr + F.size(F.filter(cuts_expr, lambda c: F.col("_rank") > c))
-    banded = ranked.withColumn(out, seg.cast("int")).drop("_rank")
-    return plain.unionByName(banded).drop("_draw", "_stratum", "_band")
+    d = draw(key, seed, salt)
+    inner = [_Cut(s, c, counts[s]) for s, ranks in cuts.items() for c in ranks if 0 < c < counts[s]]
+    edges = _rows_at(df.select(stratum.alias("_stratum"), d.alias("_draw"), *key), key, inner)
+    own = F.struct(*[F.col(k).alias(k) for k in key])
+    segment = F.lit(None).cast("int")
+    for s, ranks in cuts.items():
+        passed = F.lit(sum(c <= 0 for c in ranks))
+        for cut, edge in zip(inner, edges, strict=True):
+            if cut.stratum == s:
+                at = F.struct(*[F.lit(edge[k]).cast(df.schema[k].dataType).alias(k) for k in key])
+                passed = passed + ((d > edge["_draw"]) | ((d == edge["_draw"]) & (own > at))).cast("int")
+        segment = F.when(stratum == s, passed).otherwise(segment)
+    return segment
 
 
-def _name_segments(df: DataFrame, names: Sequence[str], seg: str, out: str) -> DataFrame:
-    arr = F.array(*[F.lit(n) for n in names])
-    return df.withColumn(out, F.element_at(arr, F.col(seg) + 1)).drop(seg)
+def _named(segment: Column, names: Sequence[str]) -> Column:
+    return F.when(segment.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), segment + 1))
 
 
 def stratified_holdout(
@@ -250,15 +213,15 @@ def stratified_holdout(
     salt: str = "holdout",
     out: str = "split",
 ) -> DataFrame:
-    """Hold out ceil(fraction * n) rows with exact per-stratum quotas.
+    """Hold out ceil(fraction * n) rows with exact quotas for the strata 0 and 1.
 
-    The held-out rows get ``names[0]``, the rest ``names[1]``.
+    The held-out rows get ``names[0]``, the rest ``names[1]``. Rows of any
+    other stratum, a null one included, are not part of the split and get NULL.
     """
     counts = stratum_counts(df, F.col(stratum))
     quota = holdout_quota(counts, fraction)
-    cuts = {k: [quota[k]] for k in counts}
-    seg = assign_by_rank(df, F.col(stratum), key, cuts, counts, seed=seed, salt=salt)
-    return _name_segments(seg, names, "_segment", out)
+    segment = segment_by_rank(df, F.col(stratum), key, {s: [quota[s]] for s in counts}, counts, seed=seed, salt=salt)
+    return df.withColumn(out, _named(segment, names))
 
 
 def three_way_sizes(counts: Mapping[Any, int], test: float = 0.2, validation: float = 0.25) -> tuple[dict, dict, dict]:
@@ -286,13 +249,13 @@ def three_way_split(
     Both cuts use the same draw order: within a stratum the first q_test
     rows are test, the next q_val validation, the rest train. That is a
     uniformly random validation choice among the non-test rows, so one
-    ranking serves both holdouts.
+    order serves both holdouts.
     """
     counts = stratum_counts(df, F.col(stratum))
     q_test, q_val, _ = three_way_sizes(counts, test, validation)
-    cuts = {k: [q_test[k], q_test[k] + q_val[k]] for k in counts}
-    seg = assign_by_rank(df, F.col(stratum), key, cuts, counts, seed=seed, salt=salt)
-    return _name_segments(seg, ("test", "validation", "train"), "_segment", out)
+    cuts = {s: [q_test[s], q_test[s] + q_val[s]] for s in counts}
+    segment = segment_by_rank(df, F.col(stratum), key, cuts, counts, seed=seed, salt=salt)
+    return df.withColumn(out, _named(segment, ("test", "validation", "train")))
 
 
 def nested_sizes(counts: Mapping[Any, int], test: float = 0.2, validation: float = 0.2) -> tuple[dict, int, int]:
@@ -303,6 +266,25 @@ def nested_sizes(counts: Mapping[Any, int], test: float = 0.2, validation: float
     return q_test, q_val, m - q_val
 
 
+def plain_holdout(
+    df: DataFrame,
+    key: Sequence[str],
+    fraction: float = 0.2,
+    *,
+    seed: int = 42,
+    names: tuple[str, str] = ("validation", "train"),
+    salt: str = "validation",
+    out: str = "split",
+) -> DataFrame:
+    """Hold out exactly ceil(fraction * n) rows, whatever their label."""
+    return df.withColumn(out, _named(_plain_segment(df, key, df.count(), fraction, seed, salt), names))
+
+
+def _plain_segment(df: DataFrame, key: Sequence[str], rows: int, fraction: float, seed: int, salt: str) -> Column:
+    quota = holdout_quota({0: rows}, fraction)[0]
+    return segment_by_rank(df, F.lit(0), key, {0: [quota]}, {0: rows}, seed=seed, salt=salt)
+
+
 def nested_split(
     df: DataFrame,
     key: Sequence[str],
@@ -315,21 +297,10 @@ def nested_split(
 ) -> DataFrame:
     """Stratified test holdout, then an unstratified validation cut of the rest.
 
-    The validation cut uses its own salt, so it is independent of the test
-    cut. The test assignment is written as a table in the session's shared
-    checkpoint folder before the second cut, which scans it twice more; that
-    cuts the lineage and keeps a lost executor from recomputing the first
-    ranking.
+    The validation cut uses its own salt, so it is independent of the test cut.
     """
     counts = stratum_counts(df, F.col(stratum))
-    q_test, q_val, _ = nested_sizes(counts, test, validation)
-    first = assign_by_rank(
-        df, F.col(stratum), key, {k: [q_test[k]] for k in counts}, counts, seed=seed, salt="holdout", out="_test"
-    )
-    first = materialize(first, "nested-split")
-    m = sum(counts.values()) - sum(q_test.values())
-    rest = first.where(F.col("_test") == 1).drop("_test")
-    second = assign_by_rank(rest, F.lit(0), key, {0: [q_val]}, {0: m}, seed=seed, salt="validation")
-    second = _name_segments(second, ("validation", "train"), "_segment", out)
-    held = first.where(F.col("_test") == 0).drop("_test").withColumn(out, F.lit("test"))
-    return held.unionByName(second)
+    q_test, n_val, n_train = nested_sizes(counts, test, validation)
+    held = segment_by_rank(df, F.col(stratum), key, {s: [q_test[s]] for s in counts}, counts, seed=seed, salt="holdout")
+    second = _plain_segment(df.where(held == 1), key, n_val + n_train, validation, seed, "validation")
+    return df.withColumn(out, F.when(held == 0, "test").when(held == 1, _named(second, ("validation", "train"))))

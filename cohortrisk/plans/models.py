@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.operators import clean, forest, scoring
+from cohortrisk.operators.split import training_sample
 from cohortrisk.plans.splits import keyed_records, random_parts, three_way_parts
 from cohortrisk.sources.tables import ROW_KEY, read_requests
 from cohortrisk.spec import BALANCED_FOREST_ANSWER, FEATURES, FOREST_ANSWER, SHORT_ANSWER, AnswerText
@@ -51,13 +52,6 @@ MAX_ROWS = 2_000_000
 SHARDS = 8
 
 
-def training_sample(train: DataFrame, max_rows: int, shards: int, key=ROW_KEY) -> DataFrame:
-    """About ``max_rows`` of the rows (all, if there are fewer), in ``shards`` partitions sorted by key."""
-    share = min(1.0, max_rows / max(1, train.count()))
-    drawn = F.pmod(F.xxhash64(F.lit("training-sample"), *key), F.lit(1 << 30)) < int(share * (1 << 30))
-    return train.where(drawn).repartition(shards, *key).sortWithinPartitions(*key)
-
-
 def fit_variant(parts: DataFrame, variant: ForestVariant, max_rows: int = MAX_ROWS) -> PipelineModel:
     """Fit the variant's forest on the rows of ``parts`` whose split is 'train', at most about ``max_rows`` of them."""
     train = parts.where(F.col("split") == "train")
@@ -66,7 +60,7 @@ def fit_variant(parts: DataFrame, variant: ForestVariant, max_rows: int = MAX_RO
         train = forest.with_class_weights(train, out="weight")
         weight_col = "weight"
     train = train.select(*ROW_KEY, *FEATURES, "label", *([weight_col] if weight_col else []))
-    train = training_sample(train, max_rows, SHARDS).persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_sample(train, max_rows, SHARDS, ROW_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest.fit_forest(
             train,

@@ -98,15 +98,22 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
-    """Balanced class weights from the train part of the 60/20/20 split."""
-    parts = three_way_parts(keyed_records(spark, folder))
-    return forest.class_weights(parts.where(F.col("split") == "train"))
+    """Balanced class weights from the train part of the 60/20/20 split.
+
+    The weights depend on how many train rows each label has, and those sizes
+    follow from the label counts, so no row is assigned to a part.
+    """
+    *_, train = split.three_way_sizes(split.stratum_counts(encoded_records(spark, folder), F.col(LABEL)))
+    present = {k: n for k, n in train.items() if n}
+    total = sum(present.values())
+    rows = [(k, n, total / (len(present) * n)) for k, n in present.items()]
+    return spark.createDataFrame(rows, "label int, rows long, weight double")
 
 
 def train_corr_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Label correlations on the 60/20/20 train rows only, ranked by signed value."""
     train = three_way_parts(keyed_records(spark, folder)).where(F.col("split") == "train")
-    corr = correlation.corr_with(train, LABEL, FEATURES, rows_as="train_rows")
+    corr = correlation.corr_with(train, LABEL, FEATURES, rows_as="train_rows", codes=True)
     return correlation.rank_correlations(corr).select("feature", "corr", "rank", "train_rows")
 
 

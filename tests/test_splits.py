@@ -84,7 +84,7 @@ def test_random_split_tolerance(spark, sf001):
 
 def test_band_fallback_stays_exact(spark, odd, monkeypatch):
     monkeypatch.setattr(split, "_MARGIN_SIGMAS", 0.0)
-    monkeypatch.setattr(split, "_MARGIN_ROWS", 0)
+    monkeypatch.setattr(split, "_MARGIN_ROWS", 1)
     counts = _labels(spark, odd)
     quota = split.holdout_quota(counts, 0.2)
     got = _counts(splits.split_stratified(spark, odd))
@@ -140,3 +140,15 @@ def test_identical_copies_split_independently(spark, scratch):
     assert abs(held / m - 0.2) < 0.05
     rnd = split.random_split(enc, ROW_KEY, seed=42).where(marked)
     assert abs(rnd.where("split = 'test'").count() / m - 0.2) < 0.05
+
+
+def test_split_is_one_scan_without_shuffle(spark, sf001):
+    for parts in (splits.split_stratified, splits.split_three_way, splits.split_nested):
+        plan = parts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan and "Window" not in plan
+
+
+def test_rows_without_a_label_are_in_no_part(spark):
+    df = spark.range(40).selectExpr("id", "CASE WHEN id < 30 THEN CAST(id % 2 AS INT) END AS label")
+    parts = split.stratified_holdout(df, ["id"], 0.2)
+    assert _counts(parts) == {("test", 0): 3, ("test", 1): 3, ("train", 0): 12, ("train", 1): 12, (None, None): 10}
