@@ -12,7 +12,6 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortrisk.spec import FEATURES, LABEL
 
@@ -22,97 +21,65 @@ def _clamp(c: Column) -> Column:
     return F.when(c.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), c)))
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
+def _moments(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]], codes: bool) -> DataFrame:
+    """One row per pair: a, b, corr and the row count _n, from one global aggregate.
 
-
-def _integral(df: DataFrame, cols: Sequence[str]) -> bool:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return all(isinstance(types[c], _INTEGRAL) for c in cols)
-
-
-class _Moments:
-    """One global aggregate of the second moments of ``cols``, then one row per pair.
-
-    Integer codes use exact integer sums (count, sum x, sum x*y), which cost
-    one multiply-add per pair and row; the final products are taken in
-    38-digit decimals, so the covariances are exact before the last
-    division. Fractional columns use Spark's running ``covar_pop`` and
-    ``stddev_pop``, which do not lose precision when a mean is large.
-    The per-pair arithmetic runs on the unpivoted pair table, one small
-    expression per row, so the generated code stays small.
+    ``codes`` promises small integers that are never NULL, as the encoders
+    give. They use exact integer sums (count, sum x, sum x*y), which cost one
+    multiply-add per pair and row; the last products are taken in 38-digit
+    decimals. Other columns use Spark's running moments over the rows where
+    both columns have a value, which neither overflow nor lose precision when
+    a mean is large.
     """
-
-    def __init__(self, df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]):
-        self.cols = list(cols)
-        self.exact = _integral(df, self.cols)
-        self.idx = {c: i for i, c in enumerate(self.cols)}
-        self.pairs = list(pairs)
-        wanted = {self._key(a, b) for a, b in pairs} | {(c, c) for c in self.cols}
-        if self.exact:
-            x = {c: F.col(c).cast("long") for c in self.cols}
-            aggs = [F.sum(x[c]).alias(f"_s_{self.idx[c]}") for c in self.cols]
-            aggs += [F.sum(x[a] * x[b]).alias(self._name(a, b)) for a, b in sorted(wanted)]
-        else:
-            x = {c: F.col(c).cast("double") for c in self.cols}
-            aggs = [
-                (F.var_pop(x[a]) if a == b else F.covar_pop(x[a], x[b])).alias(self._name(a, b)) for a, b in sorted(wanted)
-            ]
-        self.stats = df.agg(F.count(F.lit(1)).alias("_n"), *aggs)
-
-    def _key(self, a: str, b: str) -> tuple[str, str]:
-        return (a, b) if self.idx[a] <= self.idx[b] else (b, a)
-
-    def _name(self, a: str, b: str) -> str:
-        i, j = sorted((self.idx[a], self.idx[b]))
-        return f"_m_{i}_{j}"
-
-    def pair_table(self, names: tuple[str, str]) -> DataFrame:
-        """One row per requested pair: the two names, the row count and corr."""
-        cells = []
-        for a, b in self.pairs:
-            fields = [F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(self._name(a, b)).alias("ab")]
-            fields += [F.col(self._name(a, a)).alias("aa"), F.col(self._name(b, b)).alias("bb")]
-            if self.exact:
-                fields += [F.col(f"_s_{self.idx[a]}").alias("sa"), F.col(f"_s_{self.idx[b]}").alias("sb")]
-            cells.append(F.struct(*fields))
-        long = self.stats.select("_n", F.explode(F.array(*cells)).alias("p")).select("_n", "p.*")
-        if self.exact:
-            d = "decimal(38,0)"
-            n = F.col("_n").cast(d)
-
-            def cov(q: str, u: str, v: str) -> Column:
-                return (n * F.col(q).cast(d) - F.col(u).cast(d) * F.col(v).cast(d)).cast("double")
-
-            cab, vaa, vbb = cov("ab", "sa", "sb"), cov("aa", "sa", "sa"), cov("bb", "sb", "sb")
+    idx = {c: i for i, c in enumerate(cols)}
+    aggs, cells = {}, []
+    for a, b in pairs:
+        i, j = sorted((idx[a], idx[b]))
+        x, y = (F.col(cols[k]).cast("long" if codes else "double") for k in (i, j))
+        if codes:
+            for k, c in ((i, x), (j, y)):
+                aggs[f"s{k}"], aggs[f"m{k}_{k}"] = F.sum(c), F.sum(c * c)
+            aggs[f"m{i}_{j}"] = F.sum(x * y)
+            fields = f"m{i}_{j} AS ab, m{i}_{i} AS aa, m{j}_{j} AS bb, s{i} AS sa, s{j} AS sb"
         else:
-            cab, vaa, vbb = F.col("ab"), F.col("aa"), F.col("bb")
-        same = F.col("a") == F.col("b")
-        value = F.when(same & (vaa > 0), F.lit(1.0)).when(
-            ~same & (vaa > 0) & (vbb > 0), _clamp(cab / F.sqrt(vaa * vbb))
-        )
-        return long.select(
-            F.col("a").alias(names[0]), F.col("b").alias(names[1]), value.cast("double").alias("corr"), F.col("_n")
-        )
-
-
-def corr_matrix(df: DataFrame, columns: Sequence[str] = FEATURES + (LABEL,)) -> DataFrame:
-    """All ordered pairs: feature_a, feature_b, corr (NULL for a constant column or no rows)."""
+            aggs[f"m{i}_{j}"] = F.covar_pop(x, y)
+            aggs[f"v{i}_{j}"], aggs[f"w{i}_{j}"] = F.var_pop(F.when(y.isNotNull(), x)), F.var_pop(F.when(x.isNotNull(), y))
+            fields = f"m{i}_{j} AS ab, v{i}_{j} AS aa, w{i}_{j} AS bb"
+        cells.append(f"struct({idx[a]} AS i, {idx[b]} AS j, {fields})")
+    stats = df.agg(F.count(F.lit(1)).alias("_n"), *[c.alias(name) for name, c in aggs.items()])
+    # One expression text for all pairs: building them as columns takes longer than the query.
+    long = stats.select("_n", F.expr(f"explode(array({', '.join(cells)})) AS p")).select("_n", "p.*")
+    ab, aa, bb = F.col("ab"), F.col("aa"), F.col("bb")
+    if codes:
+        n, ab, aa, bb, sa, sb = (F.col(c).cast("decimal(38,0)") for c in ("_n", "ab", "aa", "bb", "sa", "sb"))
+        ab, aa, bb = ((n * q - u * v).cast("double") for q, u, v in ((ab, sa, sb), (aa, sa, sa), (bb, sb, sb)))
+    same = F.col("i") == F.col("j")
+    value = F.when(same & (aa > 0), F.lit(1.0)).when(~same & (aa > 0) & (bb > 0), _clamp(ab / (F.sqrt(aa) * F.sqrt(bb))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return long.select(names[F.col("i")].alias("a"), names[F.col("j")].alias("b"), value.alias("corr"), "_n")
+
+
+def corr_matrix(df: DataFrame, columns: Sequence[str] = FEATURES + (LABEL,), *, codes: bool = False) -> DataFrame:
+    """All ordered pairs: feature_a, feature_b, corr (NULL for a constant column or no rows).
+
+    Each pair uses the rows where both columns have a value. ``codes`` says
+    that all columns hold small integers and no NULL, which is faster.
+    """
     cols = list(columns)
-    m = _Moments(df, cols, [(a, b) for a in cols for b in cols])
-    return m.pair_table(("feature_a", "feature_b")).drop("_n")
+    found = _moments(df, cols, [(a, b) for a in cols for b in cols], codes)
+    return found.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "corr")
 
 
 def corr_with(
-    df: DataFrame, target: str = LABEL, columns: Sequence[str] = FEATURES, *, rows_as: str | None = None
+    df: DataFrame, target: str = LABEL, columns: Sequence[str] = FEATURES, *, rows_as: str | None = None, codes: bool = False
 ) -> DataFrame:
     """Correlation of each column (and the target itself) with ``target``: feature, corr.
 
     With ``rows_as`` the number of input rows is added under that name, from
-    the same aggregate.
+    the same aggregate. ``codes`` is as in :func:`corr_matrix`.
     """
     cols = [c for c in columns if c != target] + [target]
-    m = _Moments(df, cols, [(c, target) for c in cols])
-    out = m.pair_table(("feature", "_target")).drop("_target")
+    out = _moments(df, cols, [(c, target) for c in cols], codes).select(F.col("a").alias("feature"), "corr", "_n")
     return out.withColumnRenamed("_n", rows_as) if rows_as else out.drop("_n")
 
 
@@ -125,9 +92,9 @@ def rank_correlations(corr: DataFrame) -> DataFrame:
     return corr.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
-def label_corr_ranking(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:
+def label_corr_ranking(df: DataFrame, label: str = LABEL, features: Sequence[str] = FEATURES, *, codes: bool = False) -> DataFrame:
     """Each feature's correlation with the label, label included, ranked by signed value."""
-    return rank_correlations(corr_with(df, label, features))
+    return rank_correlations(corr_with(df, label, features, codes=codes))
 
 
 def weak_features(df: DataFrame, threshold: float, label: str = LABEL, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -88,7 +88,7 @@ def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
     parts = models.variant_parts(spark, folder, models.BALANCED_FOREST)
     train = parts.where(F.col("split") == "train")
     with ThreadPoolExecutor(2) as pool:
-        ranking = pool.submit(write_report, correlation.label_corr_ranking(train, LABEL, FEATURES), f"{out}/train_corr_ranking")
+        ranking = pool.submit(write_report, correlation.label_corr_ranking(train, LABEL, FEATURES, codes=True), f"{out}/train_corr_ranking")
         weights = pool.submit(write_report, forest.class_weights(train), f"{out}/class_weights")
         model = models.fit_variant(parts, models.BALANCED_FOREST)
         ranking.result()

@@ -184,9 +184,9 @@ def risk_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlations of all pairs of the eight codes and the label."""
-    return correlation.corr_matrix(encoded_records(spark, folder))
+    return correlation.corr_matrix(encoded_records(spark, folder), codes=True)
 
 
 def label_corr_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Each code's correlation with the label, ranked by signed value."""
-    return correlation.label_corr_ranking(encoded_records(spark, folder))
+    return correlation.label_corr_ranking(encoded_records(spark, folder), codes=True)

@@ -131,3 +131,11 @@ def test_empty_input_metrics_and_splits(spark):
     assert all(r["corr"] is None for r in correlation.corr_matrix(empty).collect())
     assert split.holdout_quota({0: 0, 1: 0}, 0.2) == {0: 0, 1: 0}
     assert split.nested_sizes({0: 0, 1: 0}) == ({0: 0, 1: 0}, 0, 0)
+
+
+def test_correlation_skips_missing_values_and_takes_large_integers(spark):
+    rows = [(1, 4), (2, None), (3, 1), (None, 9), (4, 2)]  # pairs with both values: (1, 4), (3, 1), (4, 2)
+    for scale in (1, 2**59):
+        df = spark.createDataFrame([tuple(v and v * scale for v in r) for r in rows], "x long, y long")
+        got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in correlation.corr_matrix(df, ["x", "y"]).collect()}
+        assert got["x", "x"] == 1.0 and abs(got["x", "y"] + 11 / 14) < 1e-12 and got["x", "y"] == got["y", "x"]
