@@ -1,9 +1,9 @@
 """The end-to-end pipelines, each as one job returning its headline row.
 
 A job reads the extract with its declared schema, cleans and encodes it,
-writes its report tables to a run folder under the session's shared
-checkpoint folder, fits its model, saves the fitted pipeline there for
-request scoring, and returns a small result DataFrame.
+writes its report tables to ``output`` (a new folder; by default one under the
+session's shared checkpoint folder), fits its model, saves the fitted pipeline
+there for request scoring, and returns a small result DataFrame.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def _hit() -> F.Column:
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write one report table (small by construction) as a single Parquet file."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.parquet(path)
 
 
 def _holdout_summary(scored: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def _holdout_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...], preview_rows: int = 0) -> DataFrame:
-    out = run_folder(spark, f"{variant.name}-forest-job")
+def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...], output: str | None, preview_rows: int = 0) -> DataFrame:
+    out = output or run_folder(spark, f"{variant.name}-forest-job")
     parts = models.variant_parts(spark, folder, variant)
     if preview_rows:
         write_report(parts.drop("_row_file", "_row_index", "split").limit(preview_rows), f"{out}/preview")
@@ -59,14 +59,14 @@ def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant,
     return spark.read.parquet(f"{out}/result")
 
 
-def spark_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+def spark_forest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Main run: five summaries, random 80/20 split, 100 trees of depth 10, test accuracy."""
-    return _forest_job(spark, folder, models.MAIN_FOREST, ("total", "outcome", "prevalence", "age", "contact"))
+    return _forest_job(spark, folder, models.MAIN_FOREST, ("total", "outcome", "prevalence", "age", "contact"), output)
 
 
-def notebook_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+def notebook_forest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Notebook run: a five-row preview, four summaries, a depth-5 forest, test accuracy."""
-    return _forest_job(spark, folder, models.SHALLOW_FOREST, ("total", "outcome", "prevalence", "age"), preview_rows=5)
+    return _forest_job(spark, folder, models.SHALLOW_FOREST, ("total", "outcome", "prevalence", "age"), output, preview_rows=5)
 
 
 BALANCED_SCHEMA = T.StructType(
@@ -79,12 +79,12 @@ BALANCED_SCHEMA = T.StructType(
 )
 
 
-def balanced_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+def balanced_forest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Table-library run: 60/20/20 split, train-only correlation ranking, balanced forest.
 
     Returns validation and test rows, accuracy and positive recall.
     """
-    out = run_folder(spark, "balanced-forest-job")
+    out = output or run_folder(spark, "balanced-forest-job")
     parts = models.variant_parts(spark, folder, models.BALANCED_FOREST)
     train = parts.where(F.col("split") == "train")
     with ThreadPoolExecutor(2) as pool:

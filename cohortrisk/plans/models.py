@@ -102,8 +102,8 @@ def score_model(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Keep a fitted forest, with its feature order, for later request scoring."""
-    model.write().overwrite().save(path)
+    """Keep a fitted forest, with its feature order, in a new folder for later request scoring."""
+    model.write().save(path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

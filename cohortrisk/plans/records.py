@@ -38,8 +38,8 @@ def split_outcomes(records: DataFrame, out_dir: str) -> tuple[str, str]:
     every input row once.
     """
     clean_path, quarantine_path = f"{out_dir}/encoded", f"{out_dir}/quarantine"
-    clean.encode_records(records).write.mode("overwrite").parquet(clean_path)
-    clean.indefinite(records).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(quarantine_path)
+    clean.encode_records(records).write.parquet(clean_path)
+    clean.indefinite(records).select(*QUARANTINE_COLUMNS).write.parquet(quarantine_path)
     return clean_path, quarantine_path
 
 

@@ -33,11 +33,11 @@ def write_csv(
     df: DataFrame,
     path: str,
     *,
-    mode: str = "overwrite",
+    mode: str = "error",
     partition_by: list[str] | None = None,
     max_records_per_file: int | None = None,
 ) -> None:
-    """Write ``df`` as CSV part files with a header line each, replacing ``path``.
+    """Write ``df`` as CSV part files with a header line each; ``path`` must be new unless ``mode`` says otherwise.
 
     No index column is written; the columns are exactly those of ``df`` in
     order. ``max_records_per_file`` bounds the size of each part file.

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortrisk.operators import clean, scoring
 from cohortrisk.plans.records import QUARANTINE_COLUMNS
-from cohortrisk.spec import AnswerText
+from cohortrisk.spec import FEATURES, OUTCOME, AnswerText
+from cohortrisk.workspace import locate
 
 BATCH_COLUMN = "batch_id"
 
@@ -46,8 +47,7 @@ def file_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file, system = locate(spark, path)
     if system.exists(file) and system.getFileStatus(file).isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -84,7 +84,8 @@ def start_request_scoring(
 
 def _write_batch(encoded_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        needed = {*clean.RECORD_KEEP, *FEATURES, OUTCOME, *QUARANTINE_COLUMNS}
+        batch = batch.select(*[c for c in batch.columns if c in needed]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             part = f"{BATCH_COLUMN}={batch_id}"
             clean.encode_records(batch).write.mode("overwrite").parquet(os.path.join(encoded_path, part))

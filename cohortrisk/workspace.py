@@ -36,6 +36,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "cohortrisk-runs", name)
 
 
+def locate(spark: SparkSession, path: str):
+    """``path`` and its file system, local or remote, as Spark's own objects."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file, file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    file, system = locate(spark, path)
+    return system.exists(file)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a new run folder and read it back.
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from cohortrisk.operators import split
-from cohortrisk.plans import jobs, networks, splits
+from cohortrisk.plans import jobs, models, networks, splits, streams
 
 
 def _label_counts(spark, folder):
@@ -48,3 +48,32 @@ def test_network_jobs(spark, sf001):
         assert row["test_rows"] == sum(q_test.values())
         assert row["test_loss"] < 0.6931
         assert row["test_accuracy"] >= majority - 0.01
+
+
+def test_forest_job_stores_every_step(spark, sf001, scratch):
+    out = f"{scratch}/notebook"
+    result = jobs.notebook_forest_job(spark, sf001, out).first()
+    assert spark.read.parquet(f"{out}/preview").count() == 5
+    report = spark.read.parquet(f"{out}/summary")
+    assert {r["section"] for r in report.select("section").distinct().collect()} == {"total", "outcome", "prevalence", "age"}
+    assert report.where("section = 'total'").first()["n"] == result["rows_definite"] == result["train_rows"] + result["test_rows"]
+    assert models.load_model(spark, f"{out}/model").stages[-1].getNumTrees == 100
+
+
+def test_network_job_stores_every_step(spark, sf001, scratch):
+    out = f"{scratch}/network"
+    result = networks.network_notebook_job(spark, sf001, out).first()
+    assert spark.read.csv(f"{out}/final_test", header=True).count() == result["test_rows"]
+    assert [r["epoch"] for r in spark.read.parquet(f"{out}/history").orderBy("epoch").collect()] == list(range(1, 21))
+    scored = spark.read.parquet(f"{out}/request_scores")
+    assert scored.count() == scored.where("(risk_band = 'High') = (p_positive >= 0.5)").count() > 0
+
+
+def test_forest_stream_goes_on_where_it_stopped(spark, sf001, scratch):
+    folder, out = f"{scratch}/landing", f"{scratch}/stream"
+    spark.read.parquet(f"{sf001}/test_records.parquet").write.parquet(f"{folder}/test_records.parquet")
+    requests = spark.read.parquet(f"{sf001}/symptom_requests.parquet")
+    requests.limit(10).write.parquet(f"{folder}/symptom_requests.parquet")
+    first = streams.forest_score_stream(spark, f"file://{folder}", out).count()
+    requests.limit(7).write.mode("append").parquet(f"{folder}/symptom_requests.parquet")
+    assert (first, streams.forest_score_stream(spark, f"file://{folder}", out).count()) == (10, 17)
