@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import materialize
-from .encoder import checksum, encoder
+from .encoder import TEXT_BYTES, checksum, encoder
 from .textscan import blocks
 
 #: Context lengths, longest first; powers of two.
@@ -125,7 +125,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, windows: tuple[int, ...]
 
         held = 0
         for batch in batches:
-            for run in blocks(batch):
+            for run in blocks(batch, max_bytes=TEXT_BYTES):
                 flat, first = encoder(tokenizer, end_id).encode(run.column("text"))
                 doc_ids += run.column("doc_id").to_pylist()
                 ids += [flat[a:b] for a, b in zip(first[:-1], first[1:])]

@@ -20,6 +20,8 @@ BUCKETS = 1 << 16
 #: Labelled documents the model is fitted on, at most.
 MAX_ROWS = 3_000
 STEPS, RATE = 120, 0.5
+#: Texts whose grams are handled together while fitting; their numbers fit in a byte.
+PART_ROWS = 200
 
 #: A text fails at once with fewer words than this, or with a larger share of its words in repeated 3-word windows.
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -82,26 +84,33 @@ def _margins(grams: list[tuple[np.ndarray, np.ndarray]], weights: list[np.ndarra
 
 
 def train(texts: pa.Array, y: np.ndarray) -> Weights:
-    """Fit the n-gram weights on four fifths of the texts and the calibration on the rest."""
+    """Fit the n-gram weights on four fifths of the texts and the calibration on the rest.
+
+    Each step goes through the texts' grams in parts, so that it needs little memory beside them.
+    """
     fifth = np.arange(len(y)) % 5 == 4
-    parts = []
-    for i in range(0, len(y), 200):
-        scan = Scan(texts[i : i + 200])
-        for kind, (bucket, row) in enumerate(_grams(scan, scan.words())):
-            entry, times = np.unique((row + i) * BUCKETS + bucket, return_counts=True)
-            total = np.bincount(row, minlength=scan.rows)
-            parts.append((kind, entry // BUCKETS, entry % BUCKETS, (times / total[entry // BUCKETS - i]).astype(np.float32)))
-    kinds = [[np.concatenate(x) for x in zip(*(p[1:] for p in parts if p[0] == kind))] for kind in (0, 1)]
     weights = {"words": np.zeros(BUCKETS), "chars": np.zeros(BUCKETS), "shift": np.zeros(1)}
-    adam, names = Adam(weights, RATE), ("words", "chars")
+    parts = []
+    for i in range(0, len(y), PART_ROWS):
+        scan = Scan(texts[i : i + PART_ROWS])
+        for name, (bucket, row) in zip(weights, _grams(scan, scan.words())):
+            entry, times = np.unique(row * BUCKETS + bucket, return_counts=True)
+            row, share = entry // BUCKETS, times / np.bincount(row, minlength=scan.rows)[entry // BUCKETS]
+            parts.append((name, slice(i, i + scan.rows), row.astype(np.uint8), (entry % BUCKETS).astype(np.uint16), share.astype(np.float32)))
+    adam = Adam(weights, RATE)
 
     def margins() -> np.ndarray:
-        return sum(np.bincount(row, value * weights[name][bucket], len(y)) for name, (row, bucket, value) in zip(names, kinds))
+        out = np.zeros(len(y))
+        for name, place, row, bucket, value in parts:
+            out[place] += np.bincount(row, value * weights[name][bucket], place.stop - place.start)
+        return out
 
     for _ in range(STEPS):
         error = np.where(fifth, 0, sigmoid(margins() + weights["shift"]) - y) / max(1, (~fifth).sum())
-        slopes = {name: np.bincount(bucket, value * error[row], BUCKETS) + 1e-7 * weights[name] for name, (row, bucket, value) in zip(names, kinds)}
-        adam.step(slopes | {"shift": np.array([error.sum()])})
+        slopes = {"words": 1e-7 * weights["words"], "chars": 1e-7 * weights["chars"], "shift": np.array([error.sum()])}
+        for name, place, row, bucket, value in parts:
+            slopes[name] += np.bincount(bucket, value * error[place][row], BUCKETS)
+        adam.step(slopes)
     check = fifth if len(np.unique(y[fifth])) == 2 else np.ones(len(y), bool)
     return {"words": weights["words"], "chars": weights["chars"], "platt": calibrate(margins()[check], y[check])}
 

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .encoder import checksum, encoder
+from .encoder import TEXT_BYTES, checksum, encoder
 from .ordering import part_starts
 from .textscan import blocks
 
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         encode, pack = encoder(tokenizer, end_id).encode, _compressor(dictionary)
         part, number, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for run in blocks(batch):
+            for run in blocks(batch, max_bytes=TEXT_BYTES):
                 ids, first = encode(run.column("text"))
                 frames = [pack.compress(ids[a:b].astype("<u4").tobytes()) for a, b in zip(first[:-1], first[1:])]
                 doc_ids = run.column("doc_id").to_pylist()
