@@ -20,8 +20,6 @@ from .textscan import Scan
 
 #: Distinct words a worker remembers before it starts anew; bounds its memory.
 CACHE_WORDS = 500_000
-#: Bytes of text to encode at once; a longer text is encoded whole.
-TEXT_BYTES = 1 << 18
 #: Longer words are encoded each time they occur.
 CACHE_BYTES = 64
 #: Punctuation that is encoded apart from the word it closes: comma, full stop, exclamation mark.

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text scanned at once; a longer text is scanned whole, by itself.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -42,7 +42,6 @@ def uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
-@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and its inverse modulo 2**64, for i < n."""
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -54,6 +53,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+#: Powers for usual blocks stay with the worker; those for a longer text go with it.
+_usual_powers = lru_cache(maxsize=1)(_powers)
+
+
 def blocks(batch: pa.RecordBatch, column: str = "text", max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``max_bytes`` of text each, so that memory stays bounded."""
     if not batch.num_rows:
@@ -115,11 +118,14 @@ class Scan:
         self.row = np.searchsorted(self.offsets, self.start, "right") - 1
         self.n_words = np.bincount(self.row, minlength=self.rows)
         self._sums: np.ndarray | None = None
+        self._factors: tuple[np.ndarray, np.ndarray] | None = None
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each range; equal bytes give equal hashes wherever they stand."""
-        size = 1 << max(20, int(len(self.data)).bit_length())
-        power, inverse = _powers(size)
+        if self._factors is None:
+            size = len(self.data) + 1
+            self._factors = _usual_powers(2 * BLOCK_BYTES) if size <= 2 * BLOCK_BYTES else _powers(size)
+        power, inverse = self._factors
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
             np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[: len(self.data)], out=self._sums[1:])
