@@ -41,8 +41,13 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
-#: Words that may be identifiers of an unusual form hold at least this many digits, or an at sign.
+#: Words that may be identifiers of an unusual form, or parts of one, hold at least a digit or an at sign.
 UNUSUAL = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+#: A number may go on after a word that ends in one, with a word that is nothing else: ``(555) 123-4567``.
+NUMBER_END = re.compile(r"(?<!\w)[0-9]+\)?\Z")
+NUMBER_PART = re.compile(r"[ ()/-]+[0-9][0-9()/.-]*[,;:!?'\"\]<>|]*")
+SIGNS = ".,;:!?'\"()[]<>|"
+#: Digits of an identifier of an unusual form without an at sign.
 MIN_DIGITS = 4
 #: Different seeds a pattern needs, rounds of scoring, and the trust from which patterns and identifiers count.
 MIN_SEEDS, ROUNDS = 3, 3
@@ -89,15 +94,35 @@ def usual(text: str) -> list[Span]:
 
 
 def unusual(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Words that may be identifiers and touch no known one."""
-    out = []
+    """Words and numbers of several parts that may be identifiers and touch no known one.
+
+    Parts of digits, brackets and hyphens that follow one another on a line are one number.
+    """
+    found, goes_on, reach, nth = [], False, 0, 0
     for m in UNUSUAL.finditer(text):
-        word = m[0].strip(".,;:!?'\"()[]<>|")
-        if ("@" in word or len(NOT_DIGIT.sub("", word)) >= MIN_DIGITS) and word:
-            begin = m.start() + m[0].index(word)
-            if not any(a < begin + len(word) and begin < b for a, _, b in known):
-                out.append((begin, begin + len(word)))
-    return out
+        begin, end = m.span()
+        while nth < len(known) and known[nth][0] < end:
+            reach, nth = max(reach, known[nth][2]), nth + 1
+        if reach > begin:
+            goes_on = False
+            continue
+        if goes_on and NUMBER_PART.fullmatch(text, found[-1][1], end):
+            found[-1] = found[-1][0], end
+        else:
+            found.append((begin, end))
+        goes_on = NUMBER_END.search(m[0]) is not None
+    return [x for a, b in found if (x := _trimmed(text, a, b))]
+
+
+def _trimmed(text: str, begin: int, end: int) -> tuple[int, int] | None:
+    """A candidate's place without the signs around it, except a bracket whose other half is inside; None if it has too few digits."""
+    whole = text[begin:end]
+    word = whole.strip(SIGNS)
+    if "@" not in word and len(NOT_DIGIT.sub("", word)) < MIN_DIGITS or not word:
+        return None
+    first = begin + whole.index(word)
+    last, surplus = first + len(word), word.count(")") - word.count("(")
+    return first - (surplus > 0 and first > begin and text[first - 1] == "("), last + (surplus < 0 and last < end and text[last] == ")")
 
 
 def _may_hold(texts: pa.Array) -> np.ndarray:

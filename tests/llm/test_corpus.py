@@ -157,6 +157,20 @@ def test_patterns_reveal_unusual_identifiers(spark):
     assert out[0] == "My mail is [EMAIL] ok" and out[20] == "my mail is [EMAIL] ok" and out[21] == rows[10][1] and out[22] is None
 
 
+def test_patterns_reveal_numbers_of_several_parts(spark):
+    # Made-up numbers; the card number fails its check digit.
+    numbers = ["(555) 123-4567", "555 123 4567", "0301 2345678", "0301 / 23 45 678", "4000 1234 5678 9011"]
+    texts = [f"please call me at +49 30 12345{i:02} today" for i in range(40)] + [f"please call me at {n}, or write. 2 of 12345" for n in numbers]
+    out = identifiers.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in out[40:]] == ["please call me at [PHONE], or write. 2 of 12345"] * len(numbers)
+
+
+def test_candidates_are_whole_numbers():
+    # Made-up text.
+    text = "(5551234) a2 5551 234. 12 mails at x@y(z) on 10.0.0.1 77 889\n4455"
+    assert [text[a:b] for a, b in identifiers.unusual(text, identifiers.usual(text))] == ["5551234", "5551 234", "x@y(z)", "77 889", "4455"]
+
+
 def test_reply_trees_choose_and_round_trip(spark):
     # Made-up chat turns; some imitate the template's marks.
     rows = [
