@@ -2,8 +2,9 @@
 
 Fixed forms find e-mail addresses, IP addresses, card numbers and phone
 numbers that are written as usual. What stands before them often repeats:
-``card number:``, ``reach me at``. Each pair of words before an identifier is
-a pattern, and patterns and identifiers vouch for each other:
+``card number:``, ``reach me at``. The two words before the one in which an
+identifier begins are a pattern; where a text begins, its start stands for the
+missing words. Patterns and identifiers vouch for each other:
 
 * a pattern is trusted by the share of all its occurrences in the corpus that
   lead to a trusted identifier,
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from ..workspace import materialize
-from .textscan import Scan, blocks, buffers, runs
+from .textscan import BASE, Scan, blocks, buffers, mix, runs
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -55,6 +56,9 @@ MIN_PATTERN_TRUST, MIN_TRUST = 0.5, 0.8
 #: Hash buckets of the filter that finds the patterns' occurrences.
 FILTER_BITS = 20
 
+#: Stands for the words missing before a text's first ones.
+TEXT_START = np.uint64(1)
+
 Span = tuple[int, int, int]  # start, number of the kind, end
 
 
@@ -132,14 +136,16 @@ def _may_hold(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(sign)])[offsets]))
 
 
-def context(text: str, start: int) -> str:
-    """The two words before a position, or less where the text begins."""
-    reach = 64
-    while True:
-        words = text[max(0, start - reach) : start].split()
-        if len(words) > 2 or reach >= start:
-            return " ".join(words[-2:])
-        reach *= 4
+def contexts(scan: Scan) -> np.ndarray:
+    """Hashes of the two words before each word, and before the end of each text; the start of a text counts as words.
+
+    A text of n words has n + 1, so those of text r begin at r plus the number of words before it.
+    """
+    words, sizes = scan.words(), scan.n_words + 2
+    padded = np.full(len(words) + 2 * scan.rows, TEXT_START)
+    padded[np.arange(len(words)) + 2 * (scan.row + 1)] = words
+    pairs = mix(padded[:-1] * BASE + padded[1:])
+    return np.delete(pairs, np.cumsum(sizes)[:-1] - 1)
 
 
 def occurrences(docs: DataFrame) -> DataFrame:
@@ -155,19 +161,18 @@ def occurrences(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for run in blocks(batch):
                 texts, spans, clues = run.column("text"), [[] for _ in range(run.num_rows)], [[] for _ in range(run.num_rows)]
-                before = []
-                for i in _may_hold(texts).tolist():
+                marked = _may_hold(texts)
+                scan = Scan(texts.take(pa.array(marked)), fold=True)
+                before = contexts(scan).view(np.int64)
+                for nth, i in enumerate(marked.tolist()):
                     text = texts[i].as_py()
                     spans[i] = usual(text)
-                    for start, kind, end in [*spans[i], *((a, None, b) for a, b in unusual(text, spans[i]))]:
+                    at, n_bytes = 0, int(scan.offsets[nth])
+                    for start, end, kind in sorted([*((a, b, k) for a, k, b in spans[i]), *((a, b, -1) for a, b in unusual(text, spans[i]))]):
+                        at, n_bytes = start, n_bytes + len(text[at:start].encode())
+                        word = int(np.searchsorted(scan.start, n_bytes, "right")) - 1
                         instance = int.from_bytes(hashlib.blake2b(re.sub(r"\W", "", text[start:end]).lower().encode(), digest_size=8).digest(), "little", signed=True)
-                        before.append(context(text, start))
-                        clues[i].append({"context": None, "instance": instance, "kind": kind, "start": start, "end": end})
-                pairs = Scan(pa.array(before, pa.string()), fold=True)
-                hashed, at = pairs.grams(pairs.words(), 2)
-                known, flat = dict(zip(at.tolist(), hashed.view(np.int64).tolist())), [c for own in clues for c in own]
-                for n, clue in enumerate(flat):
-                    clue["context"] = known.get(n)
+                        clues[i].append({"context": int(before[word + nth]), "instance": instance, "kind": None if kind < 0 else kind, "start": start, "end": end})
                 found = [[{"start": a, "kind": k, "end": b} for a, k, b in own] for own in spans]
                 yield pa.RecordBatch.from_arrays([pa.array(range(row, row + run.num_rows), pa.int64()), run.column("doc_id"), pa.array(found, SPANS), pa.array(clues, CLUES)], names=["row", "doc_id", "spans", "clues"])
                 row += run.num_rows
@@ -188,7 +193,7 @@ CLUES = pa.list_(pa.struct([("context", pa.int64()), ("instance", pa.int64()), (
 
 def discovered(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     """``row``, ``doc_id`` and ``start``, ``kind``, ``end`` of identifiers that only patterns reveal; None where no pattern has enough seeds."""
-    clues = found.select("row", "doc_id", F.explode("clues").alias("clue")).select("row", "doc_id", "clue.*").where("context is not null")
+    clues = found.select("row", "doc_id", F.explode("clues").alias("clue")).select("row", "doc_id", "clue.*")
     seeds = clues.where("kind is not null").groupBy("context").agg(F.count_distinct("instance").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
     patterns = materialize(seeds.select("context"), "patterns")
     place = F.shiftrightunsigned("context", 64 - FILTER_BITS) + 1  # Spark numbers the places of a bitmap from 1
@@ -204,7 +209,7 @@ def discovered(docs: DataFrame, found: DataFrame) -> DataFrame | None:
         for batch in batches:
             for run in blocks(batch):
                 scan = Scan(run.column("text"), fold=True)
-                pairs = scan.grams(scan.words(), 2)[0]
+                pairs = contexts(scan)[np.repeat(scan.n_words > 0, scan.n_words + 1)]
                 hashes, times = np.unique(pairs[wanted[(pairs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], names=["context", "n"])
 

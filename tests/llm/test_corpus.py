@@ -165,6 +165,14 @@ def test_patterns_reveal_numbers_of_several_parts(spark):
     assert [r.text for r in out[40:]] == ["please call me at [PHONE], or write. 2 of 12345"] * len(numbers)
 
 
+@pytest.mark.parametrize("form", ["é please write to <{}> now", "please write to tel:{} now", "please write to ({}) now", "{} is mine", "From: {} to all"])
+def test_patterns_learn_from_identifiers_beside_signs_and_at_the_start(spark, form):
+    # Made-up numbers.
+    texts = [form.format(f"+49 30 12345{i:02}") for i in range(40)] + [form.format("0301-2345678"), None, "", "nothing here"]
+    out = identifiers.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert out[0].text == form.format("[PHONE]") and out[40].text == form.replace("tel:", "").format("[PHONE]") and [r.text for r in out[41:]] == texts[41:]
+
+
 def test_candidates_are_whole_numbers():
     # Made-up text.
     text = "(5551234) a2 5551 234. 12 mails at x@y(z) on 10.0.0.1 77 889\n4455"
