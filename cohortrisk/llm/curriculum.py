@@ -108,10 +108,11 @@ def curriculum(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     ``mixed`` is the result of :func:`mix` over the same documents. Only the
     document at which a source reaches its target is cut. Rows that share a
-    ``doc_id`` each come as often as all of them together are taken.
+    ``doc_id``, or have none, each come as often as all of them together are
+    taken.
     """
     passes = mixed.where("taken > 0").select("doc_id", "size", F.explode("passes").alias("use")).alias("mix")
-    used = docs.alias("docs").join(passes, F.col("docs.doc_id") == F.col("mix.doc_id"))
+    used = docs.alias("docs").join(passes, F.col("docs.doc_id").eqNullSafe(F.col("mix.doc_id")))
     text = first_words(F.col("docs.text"), F.when(F.col("mix.use.words") < F.col("mix.size"), F.col("mix.use.words")))
     columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]
     order = [F.col("position"), F.col("own.doc_id")]

@@ -20,8 +20,10 @@ from .textscan import Scan
 
 #: Distinct words a worker remembers before it starts anew; bounds its memory.
 CACHE_WORDS = 500_000
-#: Longer words are encoded each time they occur.
+#: Longer words are encoded each time they occur, and their ids are dropped with the batch.
 CACHE_BYTES = 64
+#: Room for ids that an encoder always keeps.
+MIN_IDS = 1 << 16
 #: Punctuation that is encoded apart from the word it closes: comma, full stop, exclamation mark.
 CLOSING = np.zeros(256, bool)
 CLOSING[[0x2C, 0x2E, 0x21]] = True
@@ -48,7 +50,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.flat, self.first = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
+        self.flat, self.first = np.zeros(MIN_IDS, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids begin (one more entry than texts)."""
@@ -63,11 +65,23 @@ class Encoder:
         # Control strings such as <|endoftext|> are case-sensitive, so words that may hold one are never shared.
         marks = np.concatenate([[0], np.cumsum(raw == 0x3C)])
         alone = (end - start > CACHE_BYTES) | (marks[end] > marks[start])
-        slot = self._slots(raw, keys, start, end, alone)
-        return self._gather(slot, row, scan.rows)
-
-    def _slots(self, raw: np.ndarray, keys: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The cache slot of each word, after encoding the words not seen before."""
+        slot, kept = self._slots(raw, keys, start, end, alone)
+        found = self._gather(slot, row, scan.rows)
+        self._keep(kept)
+        return found
+
+    def _keep(self, slots: int) -> None:
+        """Drop all but the first ``slots`` entries, and room that they no longer need."""
+        self.first = self.first[: slots + 1].copy()
+        used = int(self.first[-1])
+        if len(self.flat) > 4 * max(MIN_IDS, used):
+            self.flat = self.flat[: max(MIN_IDS, used)].copy()
+
+    def _slots(self, raw: np.ndarray, keys: np.ndarray, start: np.ndarray, end: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, int]:
+        """The slot of each word, after encoding the words not seen before, and how many slots later batches share.
+
+        Words that are never shared take the slots behind those.
+        """
         if len(self.keys) > CACHE_WORDS:
             self._forget()
         text = raw.tobytes()
@@ -85,9 +99,9 @@ class Encoder:
         self.slots = np.insert(self.slots, place[new], own[new])
         slot = np.empty(len(keys), np.int64)
         slot[shared] = own[back]
-        odd = np.flatnonzero(alone)
+        kept, odd = len(self.first) - 1, np.flatnonzero(alone)
         slot[odd] = self._add([text[start[i] : end[i]].decode("utf-8") for i in odd])
-        return slot
+        return slot, kept
 
     def _add(self, words: list[str]) -> np.ndarray:
         """Encode words and store their ids; their slots."""

@@ -43,7 +43,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
 
 #: Words that may be identifiers of an unusual form, or parts of one, hold at least a digit or an at sign.
-UNUSUAL = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+#: A match can only begin where a word does, which keeps long words from costing quadratic time.
+UNUSUAL = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 #: A number may go on after a word that ends in one, with a word that is nothing else: ``(555) 123-4567``.
 NUMBER_END = re.compile(r"(?<!\w)[0-9]+\)?\Z")
 NUMBER_PART = re.compile(r"[ ()/-]+[0-9][0-9()/.-]*[,;:!?'\"\]<>|]*")
@@ -151,7 +152,8 @@ def contexts(scan: Scan) -> np.ndarray:
 def occurrences(docs: DataFrame) -> DataFrame:
     """One row per document, read once: its identifiers of the fixed forms and the words that may be others.
 
-    ``row`` numbers the documents, so that repeated rows stay apart. ``clues``
+    ``row`` numbers the documents, so that repeated rows stay apart; ``print``
+    is a hash of the text, which tells documents of one id apart. ``clues``
     has every identifier or candidate with its ``kind`` (null for a candidate)
     and the hashes of its ``context`` and of its own letters and digits.
     """
@@ -174,13 +176,13 @@ def occurrences(docs: DataFrame) -> DataFrame:
                         instance = int.from_bytes(hashlib.blake2b(re.sub(r"\W", "", text[start:end]).lower().encode(), digest_size=8).digest(), "little", signed=True)
                         clues[i].append({"context": int(before[word + nth]), "instance": instance, "kind": None if kind < 0 else kind, "start": start, "end": end})
                 found = [[{"start": a, "kind": k, "end": b} for a, k, b in own] for own in spans]
-                yield pa.RecordBatch.from_arrays([pa.array(range(row, row + run.num_rows), pa.int64()), run.column("doc_id"), pa.array(found, SPANS), pa.array(clues, CLUES)], names=["row", "doc_id", "spans", "clues"])
+                yield pa.RecordBatch.from_arrays([pa.array(range(row, row + run.num_rows), pa.int64()), run.column("doc_id"), run.column("print"), pa.array(found, SPANS), pa.array(clues, CLUES)], names=["row", "doc_id", "print", "spans", "clues"])
                 row += run.num_rows
 
     return materialize(
-        docs.select("doc_id", "text").mapInArrow(
+        docs.select("doc_id", F.xxhash64("text").alias("print"), "text").mapInArrow(
             read,
-            "row long, doc_id long, spans array<struct<start: long, kind: int, end: long>>, "
+            "row long, doc_id long, print long, spans array<struct<start: long, kind: int, end: long>>, "
             "clues array<struct<context: long, instance: long, kind: int, start: long, end: long>>",
         ),
         "identifiers",
@@ -192,8 +194,8 @@ CLUES = pa.list_(pa.struct([("context", pa.int64()), ("instance", pa.int64()), (
 
 
 def discovered(docs: DataFrame, found: DataFrame) -> DataFrame | None:
-    """``row``, ``doc_id`` and ``start``, ``kind``, ``end`` of identifiers that only patterns reveal; None where no pattern has enough seeds."""
-    clues = found.select("row", "doc_id", F.explode("clues").alias("clue")).select("row", "doc_id", "clue.*")
+    """``row``, ``doc_id``, ``print`` and ``start``, ``kind``, ``end`` of identifiers that only patterns reveal; None where no pattern has enough seeds."""
+    clues = found.select("row", "doc_id", "print", F.explode("clues").alias("clue")).select("row", "doc_id", "print", "clue.*")
     seeds = clues.where("kind is not null").groupBy("context").agg(F.count_distinct("instance").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
     patterns = materialize(seeds.select("context"), "patterns")
     place = F.shiftrightunsigned("context", 64 - FILTER_BITS) + 1  # Spark numbers the places of a bitmap from 1
@@ -227,7 +229,7 @@ def discovered(docs: DataFrame, found: DataFrame) -> DataFrame | None:
     best = trust.where(F.col("trust") >= MIN_TRUST).groupBy("instance").agg(F.max(F.struct("trust", (-F.col("kind")).alias("first")))["first"].alias("first"))
     trusted = scores.where(F.col("pattern_trust") >= MIN_PATTERN_TRUST).select("context", (-F.col("kind")).alias("first"))
     new = clues.where("kind is null").drop("kind").join(best, "instance").join(trusted, ["context", "first"])
-    return new.select("row", "doc_id", "start", (-F.col("first")).cast("int").alias("kind"), "end")
+    return new.select("row", "doc_id", "print", "start", (-F.col("first")).cast("int").alias("kind"), "end")
 
 
 def find(docs: DataFrame) -> DataFrame:
@@ -257,8 +259,10 @@ def redact(docs: DataFrame) -> DataFrame:
     extra = discovered(docs, occurrences(docs))
     if extra is None:
         return docs.withColumn("text", _replace(F.col("text"), F.lit(None).cast("array<struct<start: long, kind: int, end: long>>")))
-    more = extra.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
-    joined = docs.alias("docs").join(more.alias("extra"), F.col("docs.doc_id").eqNullSafe(F.col("extra.of")), "left")
+    # Documents that share an id keep apart by their texts; equal texts of one id have equal identifiers.
+    more = extra.groupBy(F.col("doc_id").alias("of"), "print").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
+    same = F.col("docs.doc_id").eqNullSafe(F.col("extra.of")) & (F.xxhash64("docs.text") == F.col("extra.print"))
+    joined = docs.alias("docs").join(more.alias("extra"), same, "left")
     return joined.select(*(_replace(F.col("docs.text"), F.col("extra.more")).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))
 
 

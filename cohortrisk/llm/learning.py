@@ -1,8 +1,8 @@
 """Fitting small text models on a bounded sample of labelled documents.
 
-A model is fitted by one task on at most ``max_rows`` labelled texts, drawn by
-a hash of their ids; only its weights, whose size is fixed, leave that task.
-Scoring then runs over every document in parallel.
+A model is fitted by one task on at most ``max_rows`` labelled texts of
+``MAX_BYTES`` in all, drawn by a hash of their ids; only its weights, whose size
+is fixed, leave that task. Scoring then runs over every document in parallel.
 """
 
 from __future__ import annotations
@@ -15,33 +15,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .textscan import byte_lengths
+
 Weights = dict[str, np.ndarray]
 
+#: Bytes of text that a model is fitted on, at most. A text that would go beyond them is passed over whole.
+MAX_BYTES = 32 << 20
+
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, train: Callable[[pa.Array, np.ndarray], Weights], max_rows: int) -> Weights:
+def fit(docs: DataFrame, labels: DataFrame, label: str, train: Callable[[pa.Array, np.ndarray], Weights], neutral: Weights, max_rows: int) -> Weights:
     """Weights that ``train`` finds for the texts and 0/1 labels of at most ``max_rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``label``; rows where either is null are left
-    out. The same tables give the same weights on any cluster.
+    out. Without any labelled document the result is ``neutral``. The same tables
+    give the same weights on any cluster.
     """
-    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("y"))
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("y"), F.xxhash64("doc_id").alias("draw"))
     # At most max_rows pairs of numbers, so the broadcast is bounded.
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(max_rows)
+    sample = known.orderBy("draw", "doc_id", "y").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
+        chosen, room = [], MAX_BYTES
+        for batch in batches:
+            fits = np.zeros(batch.num_rows, bool)
+            for i, size in enumerate(byte_lengths(batch.column("text")).tolist()):
+                if size <= room and room:
+                    fits[i], room = True, room - max(size, 1)
+            chosen.append(batch.filter(pa.array(fits)))
+        if not sum(x.num_rows for x in chosen):
             return
-        table = table.sort_by([("doc_id", "ascending"), ("y", "ascending")])
+        table = pa.Table.from_batches(chosen).sort_by([("doc_id", "ascending"), ("y", "ascending")])
         out = io.BytesIO()
         np.savez(out, **train(pa.concat_arrays(table.column("text").chunks), table.column("y").to_numpy()))
         yield pa.RecordBatch.from_arrays([pa.array([out.getvalue()], pa.binary())], names=["weights"])
 
-    found = texts.repartition(1).mapInArrow(run, "weights binary").first()
-    if found is None:
-        raise ValueError(f"no document has a label in {label}")
-    return dict(np.load(io.BytesIO(bytes(found.weights))))
+    drawn = texts.repartition(1).sortWithinPartitions("draw", "doc_id", "y", F.xxhash64("text"))
+    found = drawn.mapInArrow(run, "weights binary").first()
+    return neutral if found is None else dict(np.load(io.BytesIO(bytes(found.weights))))
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

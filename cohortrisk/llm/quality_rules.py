@@ -116,8 +116,13 @@ def train(texts: pa.Array, y: np.ndarray) -> Weights:
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Weights:
-    """Fit the model on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``quality``)."""
-    return fit(docs, labels, "quality", train, max_rows)
+    """Fit the model on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``quality``).
+
+    Without any labelled document every text is good with probability 0.5, so
+    that the fixed rules alone decide.
+    """
+    neutral = {"words": np.zeros(BUCKETS), "chars": np.zeros(BUCKETS), "platt": np.zeros(2)}
+    return fit(docs, labels, "quality", train, neutral, max_rows)
 
 
 def verdict(text: Column | str, model: Weights) -> Column:

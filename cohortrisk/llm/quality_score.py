@@ -90,8 +90,12 @@ def train(texts: pa.Array, y: np.ndarray) -> Weights:
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Weights:
-    """Fit the machine on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``quality``)."""
-    return fit(docs, labels, "quality", train, max_rows)
+    """Fit the machine on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``quality``).
+
+    Without any labelled document every text is good with probability 0.5.
+    """
+    neutral = {"weight": np.zeros(SIZE), "factors": np.zeros((FACTORS, SIZE)), "platt": np.zeros(2)}
+    return fit(docs, labels, "quality", train, neutral, max_rows)
 
 
 def score(text: Column | str, model: Weights) -> Column:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import run_folder
+from ..workspace import materialize, run_folder
 from . import curriculum, identifiers, near_copies, packing, quality_rules, quality_score, token_files, toxicity
 
 #: Weights of successive sources at the start and at the end of training: means 5, 2 and 1.
@@ -33,12 +33,19 @@ def word_tokenizer() -> str:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a 150 % mix of all sources takes from each document, rich sources at most twice."""
-    sizes = curriculum.word_counts(documents(spark, folder))
-    return mix_sizes(sizes).drop("source", "passes")
+    """The words that a 150 % mix of all sources takes from each document, and when in training.
+
+    Rich sources come at most twice. ``passes`` has the words and the training
+    position, from 0 to 1, of each time a document is used; rows are in the order
+    of their first use, those never used last.
+    """
+    first = F.get("passes", F.lit(0))["position"]
+    return mix_sizes(curriculum.word_counts(documents(spark, folder))).drop("source").orderBy(first.asc_nulls_last(), "doc_id")
 
 
 def mix_sizes(sizes: DataFrame) -> DataFrame:
+    """Documents of known sizes mixed by the weights of :data:`WEIGHT_CYCLE`. The sizes are stored, as several steps read them."""
+    sizes = materialize(sizes, "word-counts")
     sources = curriculum.source_targets(curriculum.cycled_weights(sizes, WEIGHT_CYCLE), share=1.5, max_repeats=2)
     return curriculum.mix(sizes, sources, seed=20, max_repeats=2)
 

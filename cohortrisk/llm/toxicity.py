@@ -164,8 +164,13 @@ def train(texts: pa.Array, y: np.ndarray) -> Weights:
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Weights:
-    """Fit the machine on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic``)."""
-    return fit(docs, labels, "toxic", train, max_rows)
+    """Fit the machine on at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic``).
+
+    Without any labelled document every text is toxic with probability 0.25, so
+    that none is taken for toxic unheard.
+    """
+    neutral = {"table": np.zeros(N_CODES**3, np.float32), "bias": np.zeros(1), "text": np.array([0.0, 0.0, 0.0, -np.log(3)])}
+    return fit(docs, labels, "toxic", train, neutral, max_rows)
 
 
 def score(text: Column | str, model: Weights) -> Column:
