@@ -3,8 +3,9 @@
 Tasks receive texts as Arrow batches. The scanner works on the column's UTF-8
 buffer: it finds every word of every text and hashes it with NumPy, so no
 Python object is made per word. A word is a maximal run of characters other
-than the ASCII white space ``\\x20 \\x09-\\x0D``; those are single bytes in
-UTF-8, so byte positions are enough.
+than the ASCII white space ``\\x20 \\x09-\\x0D``, or than other ASCII characters
+that the caller names; those are single bytes in UTF-8, so byte positions are
+enough.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: In folded text, all ASCII characters but letters, and all but letters and digits.
+NOT_LETTER = np.arange(256) < 128
+NOT_LETTER[97:123] = False
+NOT_WORD = NOT_LETTER.copy()
+NOT_WORD[48:58] = False
+
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,14 +106,14 @@ class Scan:
 
     ``data`` holds the bytes of all texts, ``offsets`` where each begins.
     ``start``, ``end`` and ``row`` give each word's byte range and its text's
-    number; words stand in text order.
+    number; words stand in text order. ``apart`` marks the bytes between words.
     """
 
-    def __init__(self, texts: pa.Array, fold: bool = False) -> None:
+    def __init__(self, texts: pa.Array, fold: bool = False, apart: np.ndarray = SPACE) -> None:
         raw, self.offsets = buffers(texts)
         self.data = LOWER[raw] if fold else raw
         self.rows = len(texts)
-        word = ~SPACE[self.data]
+        word = ~apart[self.data]
         n = len(word)
         edge = np.zeros(n + 1, bool)
         edge[self.offsets] = True
@@ -135,6 +142,14 @@ class Scan:
         """The hash of each word."""
         return self.hashes(self.start, self.end)
 
+    def strings(self, word: np.ndarray) -> pa.Array:
+        """The words of these numbers, as written in ``data``."""
+        size = self.end[word] - self.start[word]
+        ends = np.cumsum(size)
+        at = np.arange(int(size.sum())) + np.repeat(self.start[word] - ends + size, size)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        return pa.StringArray.from_buffers(len(word), pa.py_buffer(offsets), pa.py_buffer(self.data[at]))
+
     def grams(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash and text number of each run of ``n`` successive words of one text, given the words' hashes."""
         if len(hashes) < n:
