@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of tables.
 
 Each function takes a session and a folder that holds ``documents.parquet``
-(and ``labels.parquet`` where a model is trained) and returns one row per
-document or piece.
+(and ``labels.parquet`` where a model is trained, ``benchmark.parquet`` where
+its items are looked for).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import materialize, run_folder
-from . import curriculum, identifiers, near_copies, packing, quality_rules, quality_score, token_files, toxicity
+from . import contamination, curriculum, identifiers, near_copies, packing, quality_rules, quality_score, source_divergence, token_files, toxicity
 
 #: Weights of successive sources at the start and at the end of training: means 5, 2 and 1.
 WEIGHT_CYCLE = ((2.5, 7.5), (2.0, 2.0), (1.5, 0.5))
@@ -100,3 +100,15 @@ def identifier_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = identifiers.find(documents(spark, folder))
     counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS)]
     return found.select("doc_id", *counts, F.sha2(identifiers.listed("base"), 256).alias("base_sha256"), identifiers.listed("spans").alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and a digest of the items' ids, sorted as text."""
+    found = contamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    ids = F.array_join(F.array_sort(F.transform("items", lambda x: x.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of a language differs from the others, and the terms it overuses most."""
+    return source_divergence.divergence(documents(spark, folder))
