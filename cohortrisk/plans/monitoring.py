@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.operators import clean
+from cohortrisk.operators import clean, waves
+from cohortrisk.operators.quantiles import exact_quantiles
 from cohortrisk.sources.tables import read_records, read_requests, read_typed_records
 from cohortrisk.spec import FEATURES, LABEL, NEGATIVE, OUTCOME, POSITIVE
 from cohortrisk.workspace import materialize, run_folder
@@ -77,20 +78,28 @@ def request_retry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How often requests are sent and how many seconds lie between first and last, to size the retry window of scoring."""
     micros = F.unix_micros("submitted_at")
     sent = read_requests(spark, folder).groupBy("request_id").agg(F.count(F.lit(1)).alias("requests"), (F.max(micros) - F.min(micros)).alias("spread"))
-    spreads = sent.groupBy("requests", "spread").agg(F.count(F.lit(1)).alias("ids"))
-    group = Window.partitionBy("requests")
-    reached = F.sum("ids").over(group.orderBy("spread"))
-    ranked = spreads.select("*", reached.alias("reached"), F.sum("ids").over(group).alias("total"))
-
-    def least(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("total") * percent, F.col("spread"))) / 1e6
-
-    return ranked.groupBy("requests").agg(
-        F.sum("ids").alias("request_ids"),
-        least(50).alias("median_spread"),
-        least(99).alias("p99_spread"),
-        (F.max("spread") / 1e6).alias("max_spread"),
-    )
+    spreads = materialize(sent.groupBy("requests", "spread").agg(F.count(F.lit(1)).alias("ids")), "retry-spreads")
+    quantiles = exact_quantiles(spreads, "requests", "spread", "ids", (50, 99))
+    sizes = spreads.groupBy("requests").agg(F.sum("ids").alias("request_ids"), (F.max("spread") / 1e6).alias("max_spread"))
+    seconds = [(F.col(p) / 1e6).alias(name) for p, name in (("p50", "median_spread"), ("p99", "p99_spread"))]
+    return sizes.join(quantiles, "requests").select("requests", "request_ids", *seconds, "max_spread")
+
+
+def lab_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from the start of the sample day (UTC) to the result, for each laboratory and over all, to spot slow ones.
+
+    Results from before their sample day are clock errors: counted, but left
+    out of the quantiles. Quantiles are values that occur.
+    """
+    micros = F.unix_micros("received_at") - F.unix_date("Test_date").cast("long") * 86_400_000_000
+    delays = read_records(spark, folder).where("Test_date IS NOT NULL").groupBy("lab_code", micros.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    both = F.explode(F.array(F.struct("lab_code", F.lit(False).alias("all_labs")), F.struct(F.lit(None).cast("string").alias("lab_code"), F.lit(True).alias("all_labs"))))
+    stored = materialize(delays.select(both.alias("of"), "delay", "n").groupBy("of", "delay").agg(F.sum("n").alias("n")), "lab-delays")
+    quantiles = exact_quantiles(stored.where("delay >= 0"), "of", "delay", "n", (50, 90, 99))
+    early = F.coalesce(F.sum(F.when(F.col("delay") < 0, F.col("n"))), F.lit(0).cast("long"))
+    labs = stored.groupBy(F.col("of").alias("lab")).agg(F.sum("n").alias("rows"), early.alias("clock_errors"))
+    hours = [(F.col(p) / 3.6e9).alias(name) for p, name in (("p50", "median_hours"), ("p90", "p90_hours"), ("p99", "p99_hours"))]
+    return labs.join(quantiles, F.col("lab") == F.col("of"), "left").select("lab.lab_code", "lab.all_labs", "rows", "clock_errors", *hours)
 
 
 def epidemic_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +115,21 @@ def epidemic_curve(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def wave_boundaries(spark: SparkSession, folder: str, penalty: float = 0.05) -> DataFrame:
+    """Stretches of test days between which the level of daily positives changed, one row each.
+
+    ``penalty`` is what a further stretch must explain, as a share of all variation.
+    """
+    tests = clean.with_label(clean.definite(read_records(spark, folder))).where("Test_date IS NOT NULL")
+    days = tests.groupBy("Test_date").agg(F.count(F.lit(1)).alias("tests"), F.sum(LABEL).cast("long").alias("positives")).orderBy("Test_date").collect()
+    rows = []
+    for begin, end in waves.level_changes([d.positives for d in days], penalty):
+        part = days[begin:end]
+        positives = sum(d.positives for d in part)
+        rows.append((part[0].Test_date, part[-1].Test_date, len(part), sum(d.tests for d in part), positives, positives / len(part)))
+    return spark.createDataFrame(rows, "first_day date, last_day date, test_days long, tests long, positives long, mean_positives double")
+
+
 def pattern_risk_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Positivity of each feature pattern by test week, beside its positivity over all weeks."""
     encoded = clean.encode_records(read_records(spark, folder), keep=("Test_date",))

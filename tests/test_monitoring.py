@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
+from cohortrisk.operators.quantiles import exact_quantiles
 from cohortrisk.plans import monitoring
 from cohortrisk.sources.tables import SCHEMAS
 
@@ -72,6 +74,27 @@ def test_request_retry_profile(spark, tables):
     assert got == {(1, 1, 0.0, 0.0, 0.0), (2, 2, 1.5, 4.0, 4.0)}
 
 
+def test_lab_turnaround(spark, tables):
+    got = rows(monitoring.lab_turnaround(spark, tables), "lab_code", "all_labs", "rows", "clock_errors", "median_hours", "p90_hours", "p99_hours")
+    assert got == {("A", False, 3, 0, 12.0, 132.0, 132.0), (None, False, 1, 0, 2268.0, 2268.0, 2268.0), ("B", False, 1, 1, None, None, None), (None, True, 5, 1, 12.0, 2268.0, 2268.0)}
+
+
+def test_exact_quantiles_of_large_groups(spark):
+    """One group has nearly all values; quantiles are occurring values, as in a sorted list."""
+    rng = random.Random(5)
+    data = [("hot", int(rng.expovariate(1e-9)), rng.randint(1, 3)) for _ in range(5_000)] + [(None, 7, 2), (None, 0, 1), ("zero", 0, 9)]
+    found = {r.g: tuple(r)[1:] for r in exact_quantiles(spark.createDataFrame(data, "g string, v long, n long"), "g", "v", "n", (1, 50, 99, 100)).collect()}
+    for group in ("hot", None, "zero"):
+        every = sorted(v for g, v, n in data if g == group for _ in range(n))
+        assert found[group] == tuple(every[-(-len(every) * p // 100) - 1] for p in (1, 50, 99, 100))
+
+
+def test_wave_boundaries(spark, tables):
+    found = [tuple(r) for r in monitoring.wave_boundaries(spark, tables).collect()]
+    first, eighth = DAY.date(), DAY.date() + dt.timedelta(7)
+    assert found == [(first, first, 1, 3, 2, 2.0), (eighth, eighth, 1, 1, 0, 0.0)]
+
+
 def test_epidemic_curve(spark, tables):
     got = rows(monitoring.epidemic_curve(spark, tables), "Test_date", "tests", "positives", "positivity", "tests_7d", "positives_7d", "positivity_7d")
     first, eighth = DAY.date(), DAY.date() + dt.timedelta(7)
