@@ -1,9 +1,10 @@
 """The end-to-end pipelines, each as one job returning its headline row.
 
 A job reads the extract with its declared schema, cleans and encodes it,
-writes its report tables to ``output`` (a new folder; by default one under the
-session's shared checkpoint folder), fits its model, saves the fitted pipeline
-there for request scoring, and returns a small result DataFrame.
+writes its report tables to a new version below ``output`` (by default below a new
+folder under the session's shared checkpoint folder), fits its model, saves the
+fitted pipeline there for request scoring, publishes the version and returns a
+small result DataFrame. ``workspace.published`` finds the newest version.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ from pyspark.sql import types as T
 from cohortrisk.operators import correlation, forest, summary
 from cohortrisk.plans import models
 from cohortrisk.spec import FEATURES, LABEL
-from cohortrisk.workspace import run_folder
-
+from cohortrisk.workspace import new_version, publish
 
 
 def _hit() -> F.Column:
@@ -42,7 +42,7 @@ def _holdout_summary(scored: DataFrame) -> DataFrame:
 
 
 def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant, sections: tuple[str, ...], output: str | None, preview_rows: int = 0) -> DataFrame:
-    out = output or run_folder(spark, f"{variant.name}-forest-job")
+    out = new_version(spark, output, f"{variant.name}-forest-job")
     parts = models.variant_parts(spark, folder, variant)
     if preview_rows:
         write_report(parts.drop("_row_file", "_row_index", "split").limit(preview_rows), f"{out}/preview")
@@ -56,6 +56,7 @@ def _forest_job(spark: SparkSession, folder: str, variant: models.ForestVariant,
     scored = models.score_model(model, parts)
     result = _holdout_summary(scored)
     write_report(result, f"{out}/result")
+    publish(spark, out)
     return spark.read.parquet(f"{out}/result")
 
 
@@ -84,7 +85,7 @@ def balanced_forest_job(spark: SparkSession, folder: str, output: str | None = N
 
     Returns validation and test rows, accuracy and positive recall.
     """
-    out = output or run_folder(spark, "balanced-forest-job")
+    out = new_version(spark, output, "balanced-forest-job")
     parts = models.variant_parts(spark, folder, models.BALANCED_FOREST)
     train = parts.where(F.col("split") == "train")
     with ThreadPoolExecutor(2) as pool:
@@ -101,5 +102,6 @@ def balanced_forest_job(spark: SparkSession, folder: str, output: str | None = N
         F.avg(F.when(F.col(LABEL) == 1, F.col("prediction").cast("double"))).alias("positive_recall"),
     )
     write_report(result, f"{out}/result")
+    publish(spark, out)
     return spark.read.schema(BALANCED_SCHEMA).parquet(f"{out}/result")
 

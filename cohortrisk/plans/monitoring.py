@@ -6,11 +6,15 @@ tables of days, laboratories or distinct deliveries, not on raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.operators import clean, waves
+from cohortrisk.operators import clean, nowcast, waves
 from cohortrisk.operators.quantiles import exact_quantiles
+from cohortrisk.operators.scoring import encode_requests
 from cohortrisk.sources.tables import read_records, read_requests, read_typed_records
 from cohortrisk.spec import FEATURES, LABEL, NEGATIVE, OUTCOME, POSITIVE
 from cohortrisk.workspace import materialize, run_folder
@@ -130,6 +134,58 @@ def wave_boundaries(spark: SparkSession, folder: str, penalty: float = 0.05) ->
     return spark.createDataFrame(rows, "first_day date, last_day date, test_days long, tests long, positives long, mean_positives double")
 
 
+def recent_days_nowcast_job(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
+    """Results known per test day on the evening of ``as_of``, how many are expected in the end, and how many there were.
+
+    By default ``as_of`` is the last test day. Days and delays bound the counts that are gathered.
+    """
+    tests = clean.with_label(clean.definite(read_records(spark, folder))).where("Test_date IS NOT NULL")
+    received = F.floor(F.unix_seconds("received_at") / 86_400)
+    delay = F.greatest(received - F.unix_date("Test_date"), F.lit(0)).cast("int")
+    found = tests.groupBy("Test_date", delay.alias("delay")).agg(F.count(F.lit(1)).alias("tests"), F.sum(LABEL).cast("long").alias("positives")).collect()
+    columns = "Test_date date, tests_known long, tests_expected double, tests_final long, positives_known long, positives_expected double, positives_final long"
+    if not found:
+        return spark.createDataFrame([], columns)
+    days = sorted({r.Test_date for r in found})
+    first, last = days[0], as_of or days[-1]
+    shape = (days[-1] - first).days + 1, max(r.delay for r in found) + 1
+    results = []
+    for measure in ("tests", "positives"):
+        counts = np.zeros(shape, np.int64)
+        for r in found:
+            counts[(r.Test_date - first).days, r.delay] = r[measure]
+        results.append((*nowcast.expected_totals(counts, (last - first).days), counts.sum(1)))
+    rows = []
+    for day in days:
+        at = (day - first).days
+        if results[0][0][at]:
+            rows.append((day, *(kind(x[at]) for own in results for kind, x in zip((int, float, int), own))))
+    return spark.createDataFrame(rows, columns)
+
+
+def form_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each week's form requests differ from the tested people, by feature and by all features together.
+
+    The distance is the share of requests that would have to change for both to be alike.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("submitted_at") / 86_400).cast("int"))
+    asked = encode_requests(read_requests(spark, folder)).groupBy(F.trunc(day, "week").alias("week"), *FEATURES).agg(F.count(F.lit(1)).alias("n"))
+    tested = clean.encode_records(read_records(spark, folder)).groupBy(*FEATURES).agg(F.count(F.lit(1)).alias("n"))
+    values = [F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in FEATURES]
+    values.append(F.struct(F.lit("all").alias("feature"), F.concat_ws(",", *FEATURES).alias("value")))
+
+    def shares(counts: DataFrame, *by: str) -> DataFrame:
+        levels = counts.select(*by, F.explode(F.array(*values)).alias("of"), "n").groupBy(*by, "of.feature", "of.value").agg(F.sum("n").alias("n"))
+        return levels.withColumn("total", F.sum("n").over(Window.partitionBy(*by, "feature")))
+
+    usual = shares(tested).select("feature", "value", (F.col("n") / F.col("total")).alias("usual"))
+    both = shares(asked, "week").join(usual, ["feature", "value"], "left")
+    common = F.sum(F.least(F.col("n") / F.col("total"), F.coalesce("usual", F.lit(0.0))))
+    weeks = both.groupBy("week", "feature").agg(F.sum("n").alias("requests"), common.alias("common"))
+    distance = F.lit(None).cast("double") if tested.isEmpty() else F.greatest(F.lit(0.0), 1 - F.col("common"))
+    return weeks.select("week", "feature", "requests", distance.alias("distance"))
+
+
 def pattern_risk_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Positivity of each feature pattern by test week, beside its positivity over all weeks."""
     encoded = clean.encode_records(read_records(spark, folder), keep=("Test_date",))

@@ -14,11 +14,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortrisk.operators.scoring import encode_requests
 from cohortrisk.plans import models
 from cohortrisk.plans.evaluation import stand_in_scorer
 from cohortrisk.sources.tables import SYMPTOM_REQUESTS_SCHEMA, TEST_RECORDS_SCHEMA, table_path
 from cohortrisk.spec import FOREST_ANSWER, SHORT_ANSWER
-from cohortrisk.streaming import jobs
+from cohortrisk.streaming import hourly, jobs
 from cohortrisk.workspace import exists, run_folder
 
 
@@ -58,3 +59,16 @@ def stream_encode_records(spark: SparkSession, folder: str, output: str | None =
     query = jobs.start_record_encoding(source, encoded, quarantine, os.path.join(out, "checkpoint"))
     query.awaitTermination()
     return jobs.read_batches(spark, encoded)
+
+
+def hourly_risk_stream(spark: SparkSession, folder: str, output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct requests and high-risk answers per hour, kept up to date as requests arrive, late ones and retries included.
+
+    Answers are judged by the stand-in scorer.
+    """
+    out = output or run_folder(spark, "hourly-risk-stream")
+    source = jobs.file_stream(spark, table_path(folder, "symptom_requests"), SYMPTOM_REQUESTS_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    changes = os.path.join(out, "changes")
+    query = hourly.start_hourly_counts(stand_in_scorer(encode_requests(source)), changes, os.path.join(out, "checkpoint"))
+    query.awaitTermination()
+    return hourly.hourly_counts(spark.read.schema(hourly.CHANGES).parquet(changes))

@@ -5,12 +5,18 @@ on storage every executor and a restarted driver can see. The session names
 that storage in ``spark.checkpoint.dir``; each run takes a fresh, uniquely
 named sub-folder of it, so runs never overwrite one another and nothing has
 to be deleted first.
+
+A job may also be given a folder of its own. Each run then writes a new version
+below it and publishes all its outputs at once, when they are complete; until
+then, and after a run that failed, readers see the version before. Earlier
+versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +54,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(file)
 
 
+PUBLISHED = ".published"
+
+
+def new_version(spark: SparkSession, folder: str | None, purpose: str) -> str:
+    """Full path of a new version below ``folder``, or of a new run folder for ``purpose`` where none is given."""
+    path, system = locate(spark, folder or run_folder(spark, purpose))
+    # Names sort by the time the run began.
+    name = f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return f"{system.makeQualified(path).toString()}/{name}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a complete version the one that :func:`published` finds."""
+    mark, system = locate(spark, version + PUBLISHED)
+    system.create(mark, False).close()
+
+
+def published(spark: SparkSession, folder: str) -> str | None:
+    """Full path of the newest complete version below ``folder``; None without any."""
+    path, system = locate(spark, folder)
+    names = [x.getPath().toString() for x in system.listStatus(path)] if system.exists(path) else []
+    return max((x.removesuffix(PUBLISHED) for x in names if x.endswith(PUBLISHED)), default=None)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a new run folder and read it back.
 

@@ -10,7 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from cohortrisk.operators import factors
+from cohortrisk.operators import explain, factors
 from cohortrisk.operators.waves import level_changes
 from cohortrisk.plans import factors as plans
 from cohortrisk.spec import FEATURES
@@ -99,3 +99,27 @@ def test_queries_on_records(spark, sf001):
     assert odds["Known_contact"].ci_low > 1
     chosen = plans.feature_choice(spark, sf001).collect()
     assert [r.step for r in chosen] == list(range(1, 9)) and chosen[0].keep and sorted(r.feature for r in chosen) == sorted(FEATURES)
+
+
+def test_effects_equal_the_mean_over_all_orders():
+    rng = np.random.default_rng(5)
+    p, weight = rng.random((2, 2, 3)), rng.integers(0, 9, (2, 2, 3)).astype(float)
+    base, effects = explain.effects(p, weight)
+
+    def value(pattern, known):
+        codes = lambda z: tuple(pattern[i] if i in known else z[i] for i in range(3))
+        return sum(weight[z] * p[codes(z)] for z in np.ndindex(p.shape)) / weight.sum()
+
+    for pattern in np.ndindex(p.shape):
+        want = np.zeros(3)
+        for order in itertools.permutations(range(3)):
+            for i, feature in enumerate(order):
+                want[feature] += (value(pattern, order[: i + 1]) - value(pattern, order[:i])) / 6
+        assert effects[(slice(None), *pattern)] == pytest.approx(want)
+        assert base + want.sum() == pytest.approx(p[pattern])
+
+
+def test_explanations_add_up(spark, sf001):
+    found = plans.request_explanations(spark, sf001).toPandas()
+    assert len(found) == spark.read.parquet(f"{sf001}/symptom_requests.parquet").count()
+    assert np.allclose(found["base"] + found[list(FEATURES)].sum(axis=1), found["p_positive"], atol=1e-9) and found["base"].nunique() == 1

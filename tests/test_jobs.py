@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortrisk.operators import split
-from cohortrisk.plans import jobs, models, networks, splits, streams
+from cohortrisk.plans import jobs, models, networks, publishing, splits, streams
+from cohortrisk.workspace import published
 
 
 def _label_counts(spark, folder):
@@ -53,6 +55,7 @@ def test_network_jobs(spark, sf001):
 def test_forest_job_stores_every_step(spark, sf001, scratch):
     out = f"{scratch}/notebook"
     result = jobs.notebook_forest_job(spark, sf001, out).first()
+    out = published(spark, out)
     assert spark.read.parquet(f"{out}/preview").count() == 5
     report = spark.read.parquet(f"{out}/summary")
     assert {r["section"] for r in report.select("section").distinct().collect()} == {"total", "outcome", "prevalence", "age"}
@@ -63,6 +66,7 @@ def test_forest_job_stores_every_step(spark, sf001, scratch):
 def test_network_job_stores_every_step(spark, sf001, scratch):
     out = f"{scratch}/network"
     result = networks.network_notebook_job(spark, sf001, out).first()
+    out = published(spark, out)
     assert spark.read.csv(f"{out}/final_test", header=True).count() == result["test_rows"]
     assert [r["epoch"] for r in spark.read.parquet(f"{out}/history").orderBy("epoch").collect()] == list(range(1, 21))
     scored = spark.read.parquet(f"{out}/request_scores")
@@ -77,3 +81,27 @@ def test_forest_stream_goes_on_where_it_stopped(spark, sf001, scratch):
     first = streams.forest_score_stream(spark, f"file://{folder}", out).count()
     requests.limit(7).write.mode("append").parquet(f"{folder}/symptom_requests.parquet")
     assert (first, streams.forest_score_stream(spark, f"file://{folder}", out).count()) == (10, 17)
+
+
+def test_split_folders_are_replaced(spark, sf001, odd, scratch):
+    out = f"{scratch}/split"
+    for folder in (sf001, odd):
+        told = {r.folder: (r.rows, r.positives) for r in networks.split_files_write(spark, folder, out).collect()}
+        found = {x: networks.reload_folder(spark, f"{published(spark, out)}/{x}") for x in told}
+        assert {x: (df.count(), df.where("Corona = 1").count()) for x, df in found.items()} == told
+
+
+def test_published_run_replaces_all_outputs_at_once(spark, sf001, scratch, monkeypatch):
+    out = f"{scratch}/published"
+    assert published(spark, out) is None
+    first, second = ({r.output: r for r in publishing.published_run_job(spark, sf001, out).collect()} for _ in range(2))
+    assert {x: r.rows for x, r in first.items()} == {x: r.rows for x, r in second.items()}
+    assert all(r.path.startswith(published(spark, out)) and r.path != first[x].path for x, r in second.items())
+    assert all(spark.read.parquet(r.path).count() == r.rows for x, r in second.items() if x != "model")
+    assert second["encoded_records"].rows + second["quarantine"].rows == spark.read.parquet(f"{sf001}/test_records.parquet").count()
+    assert second["request_scores"].rows == spark.read.parquet(f"{sf001}/symptom_requests.parquet").count()
+    current = published(spark, out)
+    monkeypatch.setattr(publishing.models, "trained_forest", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        publishing.published_run_job(spark, sf001, out)
+    assert published(spark, out) == current

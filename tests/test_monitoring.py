@@ -95,6 +95,23 @@ def test_wave_boundaries(spark, tables):
     assert found == [(first, first, 1, 3, 2, 2.0), (eighth, eighth, 1, 1, 0, 0.0)]
 
 
+def test_nowcast_on_made_up_deliveries(spark, scratch):
+    """Half of each day's results come at once, the rest two days later."""
+    sent = [line(10 * d + i, "positive" if i == 0 else "negative", tested=d, received=d + 2 * (i % 2)) for d in range(10) for i in range(4)]
+    schema = SCHEMAS["test_records"]
+    spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in sent], schema).write.parquet(f"{scratch}/test_records.parquet")
+    found = [tuple(r)[1:] for r in monitoring.recent_days_nowcast_job(spark, scratch).collect()]
+    assert found == [(4, 4.0, 4, 1, 1.0, 1)] * 8 + [(2, 4.0, 4, 1, 1.0, 1)] * 2
+    earlier = [tuple(r)[1:4] for r in monitoring.recent_days_nowcast_job(spark, scratch, DAY.date() + dt.timedelta(4)).collect()]
+    assert earlier == [(4, 4.0, 4)] * 3 + [(2, 4.0, 4)] * 2
+
+
+def test_form_drift(spark, tables):
+    got = rows(monitoring.form_drift(spark, tables).where("feature in ('Fever', 'Sex', 'all')"), "week", "feature", "requests", "distance")
+    week = DAY.date()
+    assert {(w, f, n, round(d, 9)) for w, f, n, d in got} == {(week, "Fever", 5, 0.4), (week, "Sex", 5, 0.0), (week, "all", 5, 0.4)}
+
+
 def test_epidemic_curve(spark, tables):
     got = rows(monitoring.epidemic_curve(spark, tables), "Test_date", "tests", "positives", "positivity", "tests_7d", "positives_7d", "positivity_7d")
     first, eighth = DAY.date(), DAY.date() + dt.timedelta(7)
