@@ -27,6 +27,8 @@ from .textscan import NOT_LETTER, Scan, blocks
 
 #: Documents of a language that must use a term, and the telling terms listed for each source.
 MIN_DOCS, TOP_TERMS = 10, 10
+#: Bytes of text whose counts are added up before they leave a task.
+PART_BYTES = 1 << 22
 #: Rows of term and source handled at once while a text's counts are given to its sources.
 PART_ENTRIES = 1 << 20
 
@@ -73,7 +75,7 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each term in each source, added up over some texts at a time."""
     for batch in batches:
-        for run in blocks(batch):
+        for run in blocks(batch, max_bytes=PART_BYTES):
             scan = Scan(run.column("text"), fold=True, apart=NOT_LETTER)
             if not len(scan.start):
                 continue
