@@ -11,13 +11,10 @@ remainder") mean that the rows of each label up to a certain rank by draw are
 held out. Ranking a whole class would push it through one task, so only the
 row *at* that rank is looked up, and every row is compared with it:
 
-1. count the rows of each label, which gives the ranks to cut at;
-2. because draws are uniform, the row of rank ``c`` among ``n`` has a draw near
-   ``c / n``. Count the rows below and inside a band of a few standard
-   deviations around that point. Should the cut lie outside, the counts tell on
-   which side, and the next band is placed there;
-3. rank the rows inside the band, about ``16 * sqrt(n)``, and keep the draw and
-   key of the one at the cut.
+1. count the rows of each label by the leading bits of their draw. That gives
+   the ranks to cut at, and the range of draws in which each lies;
+2. rank the rows in those ranges, one in ``1 << RANGE_BITS`` each, and keep the
+   draw and key of the one at the cut.
 
 The result is a projection of the input: one scan, no shuffle, no window.
 """
@@ -33,12 +30,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.spec import LABEL
+from cohortrisk.workspace import materialize
 
 DRAW_BITS = 53
 DRAW_SPAN = 1 << DRAW_BITS
 STRATA = (0, 1)
-_MARGIN_SIGMAS = 8.0
-_MARGIN_ROWS = 32
+#: Leading bits of the draw by which rows are counted; that many counts for each stratum reach the driver.
+RANGE_BITS = 14
 
 
 def draw(key: Sequence[str], seed: int, salt: str) -> Column:
@@ -110,88 +108,92 @@ def stratum_counts(df: DataFrame, stratum: Column) -> dict[int, int]:
     return {s: row[f"n{s}"] for s in STRATA}
 
 
-@dataclass
-class _Cut:
-    """A rank to find in a stratum, and the interval of draws [lo, hi) known to hold it.
+@dataclass(frozen=True)
+class DrawCounts:
+    """Rows of stratum 0 and of stratum 1 by the leading bits of their draw."""
+
+    by_range: dict[int, dict[int, int]]
+
+    @property
+    def rows(self) -> dict[int, int]:
+        return {s: sum(n.values()) for s, n in self.by_range.items()}
+
+    def locate(self, stratum: int, rank: int) -> tuple[int, int]:
+        """The range that holds the row of this rank (from 1), and the row's rank inside it."""
+        for place, n in sorted(self.by_range[stratum].items()):
+            if rank <= n:
+                return place, rank
+            rank -= n
+        raise ValueError("the stratum has fewer rows")
+
+
+def draw_range(key: Sequence[str], seed: int, salt: str) -> Column:
+    """Leading bits of a row's draw."""
+    return F.shiftright(draw(key, seed, salt), DRAW_BITS - RANGE_BITS)
+
+
+def draw_counts(df: DataFrame, stratum: Column, key: Sequence[str], seed: int, salt: str) -> DrawCounts:
+    """Count the rows of both strata by range of draws, in one pass."""
+    return _as_counts(df.groupBy(stratum.alias("_s"), draw_range(key, seed, salt).alias("_r")).agg(F.count(F.lit(1)).alias("_n")))
+
+
+def _as_counts(counted: DataFrame) -> DrawCounts:
+    by_range: dict[int, dict[int, int]] = {s: {} for s in STRATA}
+    for r in counted.where(F.col("_s").isin(*STRATA)).collect():
+        by_range[r["_s"]][r["_r"]] = r["_n"]
+    return DrawCounts(by_range)
 
-    ``below`` rows of the stratum draw less than ``lo`` and ``rows`` rows lie in the interval.
-    """
 
-    stratum: int
-    rank: int
-    rows: int
-    below: int = 0
-    lo: int = 0
-    hi: int = DRAW_SPAN
-    found: bool = False
-
-    def band(self) -> tuple[int, int]:
-        """Where in the interval the row of this rank should be, with a margin on both sides."""
-        at = self.rank - self.below
-        margin = _MARGIN_SIGMAS * math.sqrt(at * (self.rows - at) / self.rows) + _MARGIN_ROWS
-        width = self.hi - self.lo
-        first = math.floor(max(0, at - margin) / self.rows * width)
-        last = math.ceil(min(self.rows, at + margin) / self.rows * width)
-        return self.lo + first, self.lo + last
-
-    def narrow(self, lo: int, hi: int, below: int, inside: int) -> None:
-        """Go on with the part of the interval that holds the rank, given the counts of the band [lo, hi)."""
-        end = self.below + self.rows
-        if self.rank <= below:
-            self.hi, self.rows = lo, below - self.below
-        elif self.rank <= below + inside:
-            self.lo, self.hi, self.below, self.rows, self.found = lo, hi, below, inside, True
-        else:
-            self.lo, self.below, self.rows = hi, below + inside, end - below - inside
-
-
-def _rows_at(df: DataFrame, key: Sequence[str], cuts: Sequence[_Cut]) -> list:
-    """Draw and key of the row at each cut. ``df`` has ``_stratum``, ``_draw`` and the key columns."""
-    s, d = F.col("_stratum"), F.col("_draw")
-    while open_cuts := [c for c in cuts if not c.found]:
-        bands = [c.band() for c in open_cuts]
-        counts = []
-        for i, (cut, (lo, hi)) in enumerate(zip(open_cuts, bands)):
-            counts.append(F.count_if((s == cut.stratum) & (d < lo)).alias(f"below{i}"))
-            counts.append(F.count_if((s == cut.stratum) & (d >= lo) & (d < hi)).alias(f"inside{i}"))
-        row = df.agg(*counts).first()
-        for i, (cut, (lo, hi)) in enumerate(zip(open_cuts, bands)):
-            cut.narrow(lo, hi, row[f"below{i}"], row[f"inside{i}"])
-    if not cuts:
+def _rows_at(rows: DataFrame, key: Sequence[str], places: Sequence[tuple[int, int, int]]) -> list:
+    """Draw and key of the row at each place (stratum, range, rank inside it). ``rows`` has ``_s``, ``_r``, ``_draw`` and the key."""
+    if not places:
         return []
-    inside = [F.when((s == c.stratum) & (d >= c.lo) & (d < c.hi), F.lit(i)) for i, c in enumerate(cuts)]
-    members = df.select("*", F.explode(F.array_compact(F.array(*inside))).alias("_cut"))
-    wanted = F.element_at(F.array(*[F.lit(c.rank - c.below) for c in cuts]), F.col("_cut") + 1)
+    inside = [F.when((F.col("_s") == s) & (F.col("_r") == r), F.lit(i)) for i, (s, r, _) in enumerate(places)]
+    members = rows.select("*", F.explode(F.array_compact(F.array(*inside))).alias("_cut"))
+    wanted = F.element_at(F.array(*[F.lit(rank) for *_, rank in places]), F.col("_cut") + 1)
     rank = F.row_number().over(Window.partitionBy("_cut").orderBy("_draw", *key))
     return members.withColumn("_rank", rank).where(F.col("_rank") == wanted).orderBy("_cut").collect()
 
 
+def _places(cuts: Mapping[int, Sequence[int]], counts: DrawCounts) -> list[tuple[int, int, int, int]]:
+    """Stratum, range, rank inside it and rank of every cut that has rows on both sides."""
+    return [(s, *counts.locate(s, c), c) for s, ranks in cuts.items() for c in ranks if 0 < c < counts.rows[s]]
+
+
+def _keyed(df: DataFrame, stratum: Column, key: Sequence[str], seed: int, salt: str) -> DataFrame:
+    return df.select(stratum.alias("_s"), draw_range(key, seed, salt).alias("_r"), draw(key, seed, salt).alias("_draw"), *key)
+
+
 def segment_by_rank(
     df: DataFrame,
     stratum: Column,
     key: Sequence[str],
     cuts: Mapping[int, Sequence[int]],
-    counts: Mapping[int, int],
+    counts: DrawCounts,
     *,
     seed: int,
     salt: str,
 ) -> Column:
     """A row's segment by its rank within its stratum, as a comparison with the rows at the cuts.
 
-    ``cuts[s]`` holds ascending ranks and ``counts[s]`` the stratum's rows. A
+    ``cuts[s]`` holds ascending ranks; ``counts`` is from :func:`draw_counts`. A
     row of rank r (1-based, by draw, then key) gets the number of cuts c with
     r > c. The key must be unique. Rows of a stratum without cuts, a null one
     included, get NULL.
     """
-    d = draw(key, seed, salt)
-    inner = [_Cut(s, c, counts[s]) for s, ranks in cuts.items() for c in ranks if 0 < c < counts[s]]
-    edges = _rows_at(df.select(stratum.alias("_stratum"), d.alias("_draw"), *key), key, inner)
+    places = _places(cuts, counts)
+    edges = _rows_at(_keyed(df, stratum, key, seed, salt), key, [p[:3] for p in places])
+    return _compared(df, stratum, key, cuts, places, edges, seed, salt)
+
+
+def _compared(df: DataFrame, stratum: Column, key: Sequence[str], cuts: Mapping[int, Sequence[int]], places: list, edges: list, seed: int, salt: str) -> Column:
+    """Segments by comparison with the rows ``edges`` at the cuts ``places``."""
+    d, segment = draw(key, seed, salt), F.lit(None).cast("int")
     own = F.struct(*[F.col(k).alias(k) for k in key])
-    segment = F.lit(None).cast("int")
     for s, ranks in cuts.items():
         passed = F.lit(sum(c <= 0 for c in ranks))
-        for cut, edge in zip(inner, edges, strict=True):
-            if cut.stratum == s:
+        for (of, *_), edge in zip(places, edges, strict=True):
+            if of == s:
                 at = F.struct(*[F.lit(edge[k]).cast(df.schema[k].dataType).alias(k) for k in key])
                 passed = passed + ((d > edge["_draw"]) | ((d == edge["_draw"]) & (own > at))).cast("int")
         segment = F.when(stratum == s, passed).otherwise(segment)
@@ -218,9 +220,9 @@ def stratified_holdout(
     The held-out rows get ``names[0]``, the rest ``names[1]``. Rows of any
     other stratum, a null one included, are not part of the split and get NULL.
     """
-    counts = stratum_counts(df, F.col(stratum))
-    quota = holdout_quota(counts, fraction)
-    segment = segment_by_rank(df, F.col(stratum), key, {s: [quota[s]] for s in counts}, counts, seed=seed, salt=salt)
+    counts = draw_counts(df, F.col(stratum), key, seed, salt)
+    cuts = {s: [n] for s, n in holdout_quota(counts.rows, fraction).items()}
+    segment = segment_by_rank(df, F.col(stratum), key, cuts, counts, seed=seed, salt=salt)
     return df.withColumn(out, _named(segment, names))
 
 
@@ -251,9 +253,9 @@ def three_way_split(
     uniformly random validation choice among the non-test rows, so one
     order serves both holdouts.
     """
-    counts = stratum_counts(df, F.col(stratum))
-    q_test, q_val, _ = three_way_sizes(counts, test, validation)
-    cuts = {s: [q_test[s], q_test[s] + q_val[s]] for s in counts}
+    counts = draw_counts(df, F.col(stratum), key, seed, salt)
+    q_test, q_val, _ = three_way_sizes(counts.rows, test, validation)
+    cuts = {s: [q_test[s], q_test[s] + q_val[s]] for s in STRATA}
     segment = segment_by_rank(df, F.col(stratum), key, cuts, counts, seed=seed, salt=salt)
     return df.withColumn(out, _named(segment, ("test", "validation", "train")))
 
@@ -277,12 +279,9 @@ def plain_holdout(
     out: str = "split",
 ) -> DataFrame:
     """Hold out exactly ceil(fraction * n) rows, whatever their label."""
-    return df.withColumn(out, _named(_plain_segment(df, key, df.count(), fraction, seed, salt), names))
-
-
-def _plain_segment(df: DataFrame, key: Sequence[str], rows: int, fraction: float, seed: int, salt: str) -> Column:
-    quota = holdout_quota({0: rows}, fraction)[0]
-    return segment_by_rank(df, F.lit(0), key, {0: [quota]}, {0: rows}, seed=seed, salt=salt)
+    counts = draw_counts(df, F.lit(0), key, seed, salt)
+    segment = segment_by_rank(df, F.lit(0), key, {0: [holdout_quota(counts.rows, fraction)[0]]}, counts, seed=seed, salt=salt)
+    return df.withColumn(out, _named(segment, names))
 
 
 def nested_split(
@@ -298,9 +297,32 @@ def nested_split(
     """Stratified test holdout, then an unstratified validation cut of the rest.
 
     The validation cut uses its own salt, so it is independent of the test cut.
+    The pass that looks for the rows at the test cut also counts the rest by
+    their second draw; only rows close to the test cut stay single in that table.
     """
-    counts = stratum_counts(df, F.col(stratum))
-    q_test, n_val, n_train = nested_sizes(counts, test, validation)
-    held = segment_by_rank(df, F.col(stratum), key, {s: [q_test[s]] for s in counts}, counts, seed=seed, salt="holdout")
-    second = _plain_segment(df.where(held == 1), key, n_val + n_train, validation, seed, "validation")
+    label = F.col(stratum)
+    counts = draw_counts(df, label, key, seed, "holdout")
+    q_test, n_val, _ = nested_sizes(counts.rows, test, validation)
+    cuts = {s: [q_test[s]] for s in STRATA}
+    places = _places(cuts, counts)
+
+    first = _keyed(df, label, key, seed, "holdout").withColumn("_second", draw_range(key, seed, "validation"))
+    near = F.lit(False)
+    left = F.lit(False)
+    for s, (quota,) in cuts.items():
+        at = next((r for of, r, *_ in places if of == s), -1 if quota <= 0 else 1 << RANGE_BITS)
+        near, left = near | ((F.col("_s") == s) & (F.col("_r") == at)), left | ((F.col("_s") == s) & (F.col("_r") >= at))
+    single = ["_s", "_r", "_draw", *key]
+    table = first.where(left).groupBy("_second", *(F.when(near, F.col(c)).alias(c) for c in single)).agg(F.count(F.lit(1)).alias("_n"))
+    table = materialize(table, "holdout-counts")
+    edges = _rows_at(table.where("_s IS NOT NULL"), key, [p[:3] for p in places])
+    held = _compared(df, label, key, cuts, places, edges, seed, "holdout")
+
+    # Rows near the cut are compared with the row at it, as all rows are in the end.
+    beyond = F.col("_s").isNull()
+    for (s, *_), edge in zip(places, edges, strict=True):
+        at = F.struct(F.lit(edge["_draw"]).alias("_draw"), *[F.lit(edge[k]).cast(df.schema[k].dataType).alias(k) for k in key])
+        beyond = beyond | ((F.col("_s") == s) & (F.struct("_draw", *key) > at))
+    rest = _as_counts(table.where(beyond).groupBy(F.lit(0).alias("_s"), F.col("_second").alias("_r")).agg(F.sum("_n").alias("_n")))
+    second = segment_by_rank(df.where(held == 1), F.lit(0), key, {0: [n_val]}, rest, seed=seed, salt="validation")
     return df.withColumn(out, F.when(held == 0, "test").when(held == 1, _named(second, ("validation", "train"))))

@@ -82,14 +82,38 @@ def test_random_split_tolerance(spark, sf001):
         assert abs(tk - 0.2 * nk) <= 2 * nk**0.5
 
 
-def test_band_fallback_stays_exact(spark, odd, monkeypatch):
-    monkeypatch.setattr(split, "_MARGIN_SIGMAS", 0.0)
-    monkeypatch.setattr(split, "_MARGIN_ROWS", 1)
+@pytest.mark.parametrize("bits", [1, 53])
+def test_sizes_are_exact_for_any_ranges(spark, odd, monkeypatch, bits):
+    """Two ranges that hold nearly everything, and ranges of one draw each."""
+    monkeypatch.setattr(split, "RANGE_BITS", bits)
     counts = _labels(spark, odd)
     quota = split.holdout_quota(counts, 0.2)
     got = _counts(splits.split_stratified(spark, odd))
     for k in counts:
         assert got[("test", k)] == quota[k]
+    _, n_val, n_train = split.nested_sizes(counts)
+    nested = splits.split_nested(spark, odd).groupBy("split").count().collect()
+    assert {r["split"]: r["count"] for r in nested} == {"test": sum(quota.values()), "validation": n_val, "train": n_train}
+
+
+def test_nested_split_matches_plain_windows(spark, odd):
+    from pyspark.sql import Window
+
+    enc = splits.keyed_records(spark, odd)
+    quota, n_val, _ = split.nested_sizes(split.stratum_counts(enc, F.col("label")))
+    ranked = lambda df, salt, *by: df.withColumn("_r", F.row_number().over(Window.partitionBy(*by).orderBy(split.draw(ROW_KEY, 42, salt), *ROW_KEY)))
+    limit = F.when(F.col("label") == 1, quota[1]).otherwise(quota[0])
+    rest = ranked(enc, "holdout", "label").where(F.col("_r") > limit).drop("_r")
+    validation = ranked(rest, "validation", F.lit(0)).where(F.col("_r") <= n_val).select(*ROW_KEY)
+    ours = splits.nested_parts(enc).where("split = 'validation'").select(*ROW_KEY)
+    assert ours.exceptAll(validation).count() == 0 and ours.count() == validation.count()
+
+
+@pytest.mark.parametrize("rows", [0, 1, 2, 4])
+def test_tiny_tables_split(spark, rows):
+    df = spark.range(rows).selectExpr("id", "CAST(id % 2 AS INT) AS label")
+    for parts in (split.stratified_holdout, split.three_way_split, split.nested_split, split.plain_holdout):
+        assert parts(df, ["id"]).where("split IS NOT NULL").count() == rows
 
 
 def test_ranks_match_plain_window(spark, odd):
