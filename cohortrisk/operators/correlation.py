@@ -1,13 +1,14 @@
 """Pearson correlations of encoded columns.
 
-All pairs come out of a single global aggregate, so the input is read once
-and each task sends one partial row to the final aggregate. A constant
+All pairs come out of a single aggregate, so the input is read once and each
+task sends at most a few hundred partial rows to the final aggregate. A constant
 column has zero variance and gets a NULL correlation, instead of the
 division error that ANSI mode raises for ``corr``.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,41 +25,52 @@ def _clamp(c: Column) -> Column:
 def _moments(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]], codes: bool) -> DataFrame:
     """One row per pair: a, b, corr and the row count _n, from one global aggregate.
 
-    ``codes`` promises small integers that are never NULL, as the encoders
-    give. They use exact integer sums (count, sum x, sum x*y), which cost one
-    multiply-add per pair and row; the last products are taken in 38-digit
-    decimals. Other columns use Spark's running moments over the rows where
-    both columns have a value, which neither overflow nor lose precision when
-    a mean is large.
+    ``codes`` promises integers of a few levels that are never NULL, as the
+    encoders give. Their rows are counted by distinct pattern in one aggregate,
+    and exact integer sums (count, sum x, sum x*y) run over the few patterns.
+    Other columns use Spark's running moments over the rows where both columns
+    have a value, which neither overflow nor lose precision when a mean is large.
     """
+    if codes:
+        return _pattern_correlations(df, cols, pairs)
     idx = {c: i for i, c in enumerate(cols)}
     aggs, cells = {}, []
     for a, b in pairs:
         i, j = sorted((idx[a], idx[b]))
-        x, y = (F.col(cols[k]).cast("long" if codes else "double") for k in (i, j))
-        if codes:
-            for k, c in ((i, x), (j, y)):
-                aggs[f"s{k}"], aggs[f"m{k}_{k}"] = F.sum(c), F.sum(c * c)
-            aggs[f"m{i}_{j}"] = F.sum(x * y)
-            fields = f"m{i}_{j} AS ab, m{i}_{i} AS aa, m{j}_{j} AS bb, s{i} AS sa, s{j} AS sb"
-        else:
-            aggs[f"m{i}_{j}"] = F.covar_pop(x, y)
-            aggs[f"v{i}_{j}"], aggs[f"w{i}_{j}"] = F.var_pop(F.when(y.isNotNull(), x)), F.var_pop(F.when(x.isNotNull(), y))
-            fields = f"m{i}_{j} AS ab, v{i}_{j} AS aa, w{i}_{j} AS bb"
+        x, y = (F.col(cols[k]).cast("double") for k in (i, j))
+        aggs[f"m{i}_{j}"] = F.covar_pop(x, y)
+        aggs[f"v{i}_{j}"], aggs[f"w{i}_{j}"] = F.var_pop(F.when(y.isNotNull(), x)), F.var_pop(F.when(x.isNotNull(), y))
+        fields = f"m{i}_{j} AS ab, v{i}_{j} AS aa, w{i}_{j} AS bb"
         cells.append(f"struct({idx[a]} AS i, {idx[b]} AS j, {fields})")
     stats = df.agg(F.count(F.lit(1)).alias("_n"), *[c.alias(name) for name, c in aggs.items()])
     # One expression text for all pairs: building them as columns takes longer than the query.
     long = stats.select("_n", F.expr(f"explode(array({', '.join(cells)})) AS p")).select("_n", "p.*")
     ab, aa, bb = F.col("ab"), F.col("aa"), F.col("bb")
-    if codes:
-        n, ab, aa, bb, sa, sb = (F.col(c).cast("decimal(38,0)") for c in ("_n", "ab", "aa", "bb", "sa", "sb"))
-        ab, aa, bb = ((n * q - u * v).cast("double") for q, u, v in ((ab, sa, sb), (aa, sa, sa), (bb, sb, sb)))
     same = F.col("i") == F.col("j")
     value = F.when(same & (aa > 0), F.lit(1.0)).when(~same & (aa > 0) & (bb > 0), _clamp(ab / (F.sqrt(aa) * F.sqrt(bb))))
     names = F.array(*[F.lit(c) for c in cols])
     return long.select(names[F.col("i")].alias("a"), names[F.col("j")].alias("b"), value.alias("corr"), "_n")
 
 
+def _pattern_correlations(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """As :func:`_moments`, from the counts of distinct patterns of codes, whose number the codes bound."""
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    n, values = sum(r["_rows"] for r in counts), {c: [int(r[c]) for r in counts] for c in cols}
+    weights = [r["_rows"] for r in counts]
+
+    def spread(a: str, b: str) -> float:
+        """n² times the covariance; sums of whole numbers are exact at any size."""
+        x, y = values[a], values[b]
+        return float(n * sum(w * u * v for w, u, v in zip(weights, x, y)) - sum(w * u for w, u in zip(weights, x)) * sum(w * v for w, v in zip(weights, y)))
+
+    own, rows = {c: spread(c, c) for c in cols}, []
+    for a, b in pairs:
+        known = own[a] > 0 and own[b] > 0
+        value = 1.0 if a == b else max(-1.0, min(1.0, spread(a, b) / (math.sqrt(own[a]) * math.sqrt(own[b])))) if known else None
+        rows.append((a, b, value if known else None, n))
+    return df.sparkSession.createDataFrame(rows, "a string, b string, corr double, _n long")
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str] = FEATURES + (LABEL,), *, codes: bool = False) -> DataFrame:
     """All ordered pairs: feature_a, feature_b, corr (NULL for a constant column or no rows).
 
