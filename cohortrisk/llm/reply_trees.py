@@ -4,7 +4,8 @@ Messages name the message they answer. Every leaf ends one path from the root.
 The paths are enumerated by self-joins that double in reach: after the first
 joins each message knows its ancestors 1, 2, 4, ... steps up, and these jumps,
 longest first, lead each leaf to all its ancestors. A thread of a thousand
-replies thus takes ten joins, not a thousand.
+replies thus takes ten joins, not a thousand. Paths are ranked by their leaves
+first, with the scores summed along the jumps, and only chosen ones are listed.
 
 The template marks each turn as::
 
@@ -60,32 +61,51 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def path_messages(messages: DataFrame) -> DataFrame:
-    """``tree``, ``leaf``, ``node`` and ``height`` (steps above the leaf) of every message of every root-to-leaf path.
+def reply_jumps(messages: DataFrame) -> list[DataFrame]:
+    """For 1, 2, 4, ... steps up: ``tree``, ``node``, ``up`` (the ancestor there) and ``passed``, the scores from ``node`` to below it.
 
-    ``messages`` has ``tree``, ``node`` and ``parent``, with one row per node. A
-    message whose parent is null or missing is a root. Messages on or below a
-    circle of replies have no root and are in no path.
+    ``messages`` has ``tree``, ``node``, ``parent`` and ``score``, with one row per node.
     """
-    nodes = messages.select("tree", "node")
-    edges = messages.where("parent is not null").select("tree", "node", F.col("parent").alias("up"))
-    known = nodes.withColumnRenamed("node", "up")
-    jumps = [materialize(edges.join(known, ["tree", "up"], "left_semi").select("tree", "node", "up"), "reply-jumps")]
-    limit = nodes.count().bit_length()
+    known = messages.select("tree", F.col("node").alias("up"))
+    edges = messages.where("parent is not null").select("tree", "node", F.col("parent").alias("up"), F.coalesce("score", F.lit(0.0)).alias("passed"))
+    jumps = [materialize(edges.join(known, ["tree", "up"], "left_semi").select("tree", "node", "up", "passed"), "reply-jumps")]
+    limit = messages.count().bit_length()
     while len(jumps) <= limit:
-        next_up = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("higher"))
-        longer = materialize(jumps[-1].join(next_up, ["tree", "up"]).select("tree", "node", F.col("higher").alias("up")), "reply-jumps")
+        further = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("higher"), F.col("passed").alias("more"))
+        longer = jumps[-1].join(further, ["tree", "up"]).select("tree", "node", F.col("higher").alias("up"), (F.col("passed") + F.col("more")).alias("passed"))
+        longer = materialize(longer, "reply-jumps")
         if longer.isEmpty():
             break
         jumps.append(longer)
+    return jumps
+
+
+def leaf_scores(messages: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``tree``, ``leaf``, ``n`` (messages) and ``score`` (their mean) of every root-to-leaf path, one row each.
+
+    A message whose parent is null or missing is a root. Messages on or below a
+    circle of replies have no root and are in no path.
+    """
     answered = jumps[0].select("tree", F.col("up").alias("node"))
-    paths = nodes.join(answered, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("height"))
+    at = messages.join(answered, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(1).cast("long").alias("n"), F.lit(0.0).alias("total"))
+    for power, jump in reversed(list(enumerate(jumps))):
+        climbed = F.when(F.col("up").isNotNull(), 2**power).otherwise(0)
+        at = at.join(jump, ["tree", "node"], "left").select(
+            "tree", "leaf", F.coalesce("up", "node").alias("node"), (F.col("n") + climbed).alias("n"), (F.col("total") + F.coalesce("passed", F.lit(0.0))).alias("total")
+        )
+    roots = messages.join(jumps[0], ["tree", "node"], "left_anti").select("tree", "node", F.coalesce("score", F.lit(0.0)).alias("own"))
+    return at.join(roots, ["tree", "node"]).select("tree", "leaf", "n", ((F.col("total") + F.col("own")) / F.col("n")).alias("score"))
+
+
+def path_messages(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """``leaves`` (``tree``, ``leaf`` and others) with a row for each message on the way to the root: its ``node`` and ``height`` above the leaf."""
+    kept = leaves.columns
+    paths = leaves.select("*", F.col("leaf").alias("node"), F.lit(0).cast("long").alias("height"))
     for power, jump in reversed(list(enumerate(jumps))):
         here = F.struct("node", "height")
         above = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("node"), (F.col("height") + 2**power).alias("height")))
-        paths = paths.join(jump, ["tree", "node"], "left").select("tree", "leaf", F.explode(F.array_compact(F.array(here, above))).alias("at")).select("tree", "leaf", "at.*")
-    rooted = paths.join(jumps[0], ["tree", "node"], "left_anti").select("tree", "leaf")
-    return paths.join(rooted, ["tree", "leaf"], "left_semi")
+        paths = paths.join(jump.drop("passed"), ["tree", "node"], "left").select(*kept, F.explode(F.array_compact(F.array(here, above))).alias("at")).select(*kept, "at.*")
+    return paths
 
 
 def conversations(messages: DataFrame, best: int = 1) -> DataFrame:
@@ -100,12 +120,13 @@ def conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     """
     content = F.min(F.struct("parent", "role", "text", "score")).alias("row")
     unique = materialize(messages.groupBy("tree", "node").agg(content).select("tree", "node", "row.*"), "messages")
-    paths = materialize(path_messages(unique.select("tree", "node", "parent")), "reply-paths")
-    scores = paths.join(unique.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"), F.count("*").alias("n"))
+    jumps = reply_jumps(unique)
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("n"), "leaf")
-    chosen = scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best).select("tree", "leaf", F.col("score").alias("path_score"))
+    ranked = leaf_scores(unique, jumps).withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
+    # Only the chosen paths are written out: a trunk that many leaves share is not repeated for each of them.
+    chosen = materialize(ranked.select("tree", "leaf", F.col("score").alias("path_score")), "chosen-leaves")
     turn = F.struct((-F.col("height")).alias("at"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = paths.join(chosen, ["tree", "leaf"]).join(unique.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "leaf", "path_score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    whole = path_messages(chosen, jumps).join(unique.select("tree", "node", "role", "text"), ["tree", "node"]).groupBy("tree", "leaf", "path_score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,8 +31,8 @@ from .encoder import checksum, encoder
 from .ordering import part_starts
 from .textscan import blocks
 
-#: About how many documents the dictionary is trained on, and the longest text taken for it.
-SAMPLE_ROWS, SAMPLE_CHARS = 2_000, 4_000
+#: About how many documents the dictionary is trained on, and the ids taken from the beginning of each.
+SAMPLE_ROWS, SAMPLE_IDS = 2_000, 1_000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 
@@ -89,20 +89,22 @@ BLOCK_ARROW = pa.schema(
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int) -> bytes:
-    """A zstandard dictionary from the ids of about ``SAMPLE_ROWS`` documents of at most ``SAMPLE_CHARS`` characters.
+    """A zstandard dictionary from the first ``SAMPLE_IDS`` ids of about ``SAMPLE_ROWS`` documents.
 
     The sample is taken by a hash of ``doc_id``, so a rerun trains the same
-    dictionary. With too few short documents there is none (empty bytes), and
-    documents are compressed without.
+    dictionary. With too few ids there is none (empty bytes), and documents are
+    compressed without.
     """
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    share = min(1.0, SAMPLE_ROWS / max(1, short.count()))
-    taken = short.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    written = docs.where(F.length("text") > 0)
+    share = min(1.0, SAMPLE_ROWS / max(1, written.count()))
+    taken = written.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first = encoder(tokenizer, end_id).encode(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())], names=["ids"])
+            for run in blocks(batch):
+                ids, first = encoder(tokenizer, end_id).encode(run.column("text"))
+                samples = [ids[a : min(b, a + SAMPLE_IDS)].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], names=["ids"])
 
     samples = sorted(bytes(row.ids) for row in taken.mapInArrow(serialise, "ids binary").collect())
     if len(samples) < 16 or sum(map(len, samples)) < 2 * DICTIONARY_BYTES:

@@ -60,6 +60,13 @@ def test_token_files_round_trip(spark, odd_docs, tokenizer, scratch):
     assert token_files.read_ids(spark, path, 99) is None
 
 
+def test_corpora_of_long_texts_have_a_dictionary(spark, tokenizer):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta", "omega"], k=1_500)) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert token_files.train_dictionary(docs, tokenizer, 1)
+
+
 def test_packing_places_each_id_once(odd_docs, tokenizer):
     pieces = packing.pack(odd_docs, tokenizer, end_id=2).collect()
     lengths = Counter()
@@ -193,6 +200,25 @@ def test_reply_trees_choose_and_round_trip(spark):
     assert reply_trees.parse(reply_trees.conversations(reply_trees.threads(thread)).first().formatted) == [("user", f"t{i}") for i in range(70)]
 
 
+def test_reply_paths_are_ranked_by_mean_score(spark):
+    """Made-up random trees against a plain walk from every leaf; a long trunk with many leaves lists one path."""
+    rng = random.Random(7)
+    rows = [(tree, i, rng.randrange(i) if i else None, "user", f"{i}", rng.choice([None, 0.0, 0.25, 0.5, 1.0])) for tree in range(5) for i in range(60)]
+    rows += [(9, i, min(i - 1, 500) if i else None, "user", f"{i}", float(i == 700)) for i in range(1_000)]
+    schema = "tree long, node long, parent long, role string, text string, score double"
+    found = {(r.tree, r.leaf): r for r in reply_trees.conversations(spark.createDataFrame(rows, schema), best=3).collect()}
+    for tree in {r[0] for r in rows}:
+        nodes, paths = {r[1]: r for r in rows if r[0] == tree}, []
+        for leaf in set(nodes) - {r[2] for r in nodes.values()}:
+            way = [leaf]
+            while nodes[way[-1]][2] is not None:
+                way.append(nodes[way[-1]][2])
+            paths.append((-sum(nodes[x][5] or 0 for x in way) / len(way), -len(way), leaf, way[::-1]))
+        for score, _, leaf, way in sorted(paths)[:3]:
+            assert found[tree, leaf].score == pytest.approx(-score) and reply_trees.parse(found[tree, leaf].formatted) == [("user", str(x)) for x in way]
+    assert len(found) == 18
+
+
 @pytest.mark.parametrize(("module", "label", "least"), [(quality_rules, "quality", 0.95), (quality_score, "quality", 0.95), (toxicity, "toxic", 0.8)])
 def test_models_on_held_out_labels(spark, module, label, least):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
