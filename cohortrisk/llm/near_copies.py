@@ -33,11 +33,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 
 from ..workspace import materialize
-from .textscan import BASE, Scan, blocks, mix, runs, uniform
+from .textscan import BASE, Scan, blocks, mix, uniform
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -124,18 +122,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, words_key binary, bands array<long>")
 
 
-@arrow_udf(ArrayType(IntegerType()))
 def shingle_set(texts: pa.Array) -> pa.Array:
     """A text's shingles as distinct numbers; one that occurs n times gives n numbers, so set similarity is weighted similarity."""
-    out = []
-    for part in runs(texts):
-        scan = Scan(part)
-        row, element, count = shingles(scan, scan.words())
-        nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-        number = (mix(np.repeat(element, count) + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(row, count, scan.rows))]).astype(np.int32)
-        out.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(number)))
-    return pa.concat_arrays(out)
+    scan = Scan(texts)
+    row, element, count = shingles(scan, scan.words())
+    nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+    number = (mix(np.repeat(element, count) + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(row, count, scan.rows))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(number))
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -150,13 +144,13 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     for row in maps.collect():  # 256 rows of 4 KB at most
         bits[(row.nth - 1) * 4096 : row.nth * 4096] = np.frombuffer(bytes(row.bits), np.uint8)
 
-    @arrow_udf(BooleanType())
-    def may_be_wanted(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False) - 1
-        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy(zero_copy_only=False) - 1
+            for run in blocks(batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))):
+                yield pa.RecordBatch.from_arrays([run.column("doc_id"), shingle_set(run.column("text"))], names=["doc_id", "own"])
 
-    near = docs.select("doc_id", "text").where(may_be_wanted(place))
-    return materialize(near.select("doc_id", shingle_set("text").alias("own")), "shingle-sets")
+    return materialize(docs.select("doc_id", place.alias("place"), "text").mapInArrow(read, "doc_id long, own array<int>"), "shingle-sets")
 
 
 def distance(a: str, b: str) -> Column:
