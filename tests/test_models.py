@@ -176,3 +176,22 @@ def test_forest_refit_repeats(spark, sf001):
     a = models.probability_table(spark, models.fit_variant(parts, small))
     b = models.probability_table(spark, models.fit_variant(parts, small))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize(("query", "table"), [
+    (models.shallow_forest_scores, "test_records"),
+    (networks.seven_feature_network_scores, "test_records"),
+    (models.shallow_forest_request_scores, "symptom_requests"),
+    (models.balanced_forest_request_scores, "symptom_requests"),
+])
+def test_every_row_is_scored_once(spark, sf001, query, table):
+    rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+    if table == "test_records":
+        rows = rows.where("Corona IN ('positive', 'negative')")
+    key = ["CAST(received_at AS string)" if table == "test_records" else "request_id"]
+    scored = query(spark, sf001).persist()
+    assert scored.count() == rows.count() and scored.where("p_positive NOT BETWEEN 0 AND 1 OR prediction IS NULL").isEmpty()
+    assert scored.selectExpr(*key).exceptAll(rows.selectExpr(*key)).isEmpty()
+    assert scored.select("p_positive").distinct().count() > 5
+    if "message" in scored.columns:
+        assert scored.select("prediction", "message").where("message IS NULL").isEmpty()
