@@ -15,13 +15,12 @@ checked exactly:
 
 1. Each bucket's best-connected text is its centre, and every member is
    compared with it: as many pairs as members.
-2. Members that are not near the centre are compared with the others of their
-   bucket, unless both are in one class by now or their distances to the centre
-   prove them too far apart (the distance obeys the triangle inequality).
+2. Buckets that hold texts far from their centre may hide further links. Their
+   texts are joined by their rarest shingles: two near-copies always share one
+   among the few that stand first in each when shingles are ordered by rarity.
 
-A pair that neither step compares is either joined through the centre or
-provably not a near-copy, so no link found by the buckets is lost, and no
-bucket is expanded into all its pairs.
+Texts around one template that are alike but not near-copies have rare shingles
+of their own where they replace its words, so that few of their pairs meet.
 """
 
 from __future__ import annotations
@@ -176,23 +175,39 @@ def links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     limit = 1 - SIMILARITY + 1e-9
     found = checked.where(F.col("far") <= limit).select("a", "b")
 
-    # Members of buckets in which some text is not near the centre. Classes that the centres have joined need no further link.
+    # Buckets in which some text is not near the centre. Classes that the centres have joined need no further link.
     placed = spokes.join(checked.withColumnsRenamed({"a": "doc_id", "b": "centre"}), ["doc_id", "centre"])
     open_buckets = placed.where(F.col("far") > limit).select("bucket").distinct()
-    joined = components(found)
-    rest = placed.join(open_buckets, "bucket", "left_semi").join(joined, "doc_id", "left").join(sets, "doc_id")
-    rest = materialize(rest.select("bucket", "doc_id", "far", F.coalesce("class_id", "doc_id").alias("class_id"), "own"), "open-buckets")
-    x, y = (rest.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in rest.columns[1:])) for side in "xy")
-    possible = (
-        (F.col("x_class_id") != F.col("y_class_id"))
-        & (F.abs(F.col("x_far") - F.col("y_far")) <= limit)
-        & ((F.col("y_far") <= limit) | (F.col("x_doc_id") < F.col("y_doc_id")))
-        & (F.least(F.size("x_own"), F.size("y_own")) >= SIMILARITY * F.greatest(F.size("x_own"), F.size("y_own")))
-    )
-    # The sets are compared inside the join, so that only near-copies leave it.
-    near = possible & (distance("x_own", "y_own") <= limit)
-    further = x.where(F.col("x_far") > limit).join(y, "bucket").where(near).select(F.col("x_doc_id").alias("a"), F.col("y_doc_id").alias("b"))
-    return found.unionByName(further.distinct())
+    rest = placed.join(open_buckets, "bucket", "left_semi").select("doc_id").distinct().join(components(found), "doc_id", "left")
+    rest = materialize(rest.withColumn("class_id", F.coalesce("class_id", "doc_id")).join(sets, "doc_id"), "open-texts")
+    pairs = rare_pairs(rest).join(of_a, "a").join(of_b, "b").where(distance("a_set", "b_set") <= limit).select("a", "b")
+    return found.unionByName(pairs)
+
+
+def rare_pairs(texts: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that hold all near-copies of different classes among ``texts`` (``doc_id``, ``class_id``, ``own``).
+
+    Shingles are ordered by how many texts have them; those of one class only
+    come first, as no pair shares them. From the first shingle that two
+    near-copies share, each must have enough shingles left for all they share.
+    """
+    least, both = SIMILARITY - 1e-9, SIMILARITY / (1 + SIMILARITY) - 1e-9
+    each = texts.select("doc_id", "class_id", F.size("own").alias("size"), F.explode("own").alias("shingle"))
+    spread = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    shared = each.join(spread.where("low <> high").select("shingle", "n"), "shingle").groupBy("doc_id", "class_id", "size")
+    ordered = shared.agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("by_rarity"))
+    at = ordered.select("doc_id", "class_id", "size", F.size("by_rarity").alias("shared"), F.posexplode("by_rarity").alias("nth", "entry"))
+    left = F.col("shared") - F.col("nth")
+    firsts = at.select("doc_id", "class_id", "size", left.alias("left"), "entry.shingle").where(F.col("left") >= least * F.col("size"))
+    firsts = materialize(firsts, "rare-shingles")
+
+    # A shingle's largest class is only met by the others, never by itself.
+    sizes = firsts.groupBy("shingle", "class_id").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = sizes.agg(F.max_by("class_id", "n").alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    x = firsts.join(largest, "shingle").where("class_id <> largest").select("shingle", *(F.col(c).alias(f"x_{c}") for c in firsts.columns[:4]))
+    enough = F.least("x_left", "left") >= both * (F.col("x_size") + F.col("size"))
+    met = x.join(firsts, "shingle").where((F.col("x_class_id") != F.col("class_id")) & enough)
+    return met.select(F.greatest("x_doc_id", "doc_id").alias("a"), F.least("x_doc_id", "doc_id").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -127,6 +127,23 @@ def test_near_copies_equal_brute_force(spark):
     assert got == dict(enumerate(want))
 
 
+def test_rare_shingles_find_all_near_copies_of_a_template_family(spark):
+    """Three hundred texts around one template, each with a sixth to a fifth of its shingles replaced, and some near-copies among them."""
+    rng = random.Random(11)
+    template, sets, classes = range(200), [], []
+    for i in range(300):
+        near = i % 10 == 9
+        base, replaced = (sorted(sets[rng.randrange(i)]), rng.randint(0, 25)) if near else (template, rng.randint(33, 40))
+        sets.append({*rng.sample(base, 200 - replaced), *(1_000 * (i + 1) + j for j in range(replaced))})
+        classes.append(i - i % 2 if i < 20 else i)
+    rows = [(i, c, sorted(x)) for i, (c, x) in enumerate(zip(classes, sets))]
+    got = {(r.a, r.b) for r in near_copies.rare_pairs(spark.createDataFrame(rows, "doc_id long, class_id long, own array<int>")).collect()}
+    pairs = [(i, j) for i in range(300) for j in range(i) if classes[i] != classes[j]]
+    near = {(i, j) for i, j in pairs if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert near and near <= got
+    assert len(got) < len(pairs) / 20
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(4)
     element, a, b = rng.integers(0, 1 << 62, 500).astype(np.uint64), rng.uniform(0.1, 3, 500), rng.uniform(0.1, 3, 500)
