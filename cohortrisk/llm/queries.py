@@ -98,7 +98,12 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def identifier_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal identifiers in every document: counts of the fixed forms, a digest of their places, and all spans."""
     found = identifiers.find(documents(spark, folder))
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS)]
+
+    def count(k: int) -> Column:
+        # Spark gives a function of two parameters the element's position as well, so the kind can't be a default value.
+        return F.size(F.filter("base", lambda x: x["kind"] == k)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS)]
     return found.select("doc_id", *counts, F.sha2(identifiers.listed("base"), 256).alias("base_sha256"), identifiers.listed("spans").alias("spans"))
 
 

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortrisk.llm import curriculum, fingerprints, identifiers, near_copies, packing, quality_rules, quality_score, reply_trees, token_files, toxicity
+from cohortrisk.llm import curriculum, fingerprints, identifiers, near_copies, packing, quality_rules, quality_score, queries, reply_trees, token_files, toxicity
 from cohortrisk.llm.encoder import Encoder, checksum
 
 SCHEMA = "doc_id long, text string, source string, size long, part int"
@@ -174,6 +174,14 @@ def test_usual_identifiers_equal_plain_patterns():
             assert [(a, b) for a, k, b in identifiers.usual(text) if k == kind] == want
 
 
+def test_identifiers_are_counted_by_kind(spark, scratch):
+    # Made-up addresses and numbers; the order of kinds in a text must not matter.
+    texts = ["+49 30 1234567 then 10.0.0.1, 10.0.0.2 and a@b.example", "4111 1111 1111 1111", "c@d.example e@f.example", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = queries.identifier_spans(spark, scratch).orderBy("doc_id").collect()
+    assert [tuple(r)[1:5] for r in found] == [(1, 2, 0, 1), (0, 0, 1, 0), (2, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_patterns_reveal_unusual_identifiers(spark):
     # Made-up addresses and numbers.
     rows = [(i, f"My mail is user{i}@site.example ok", 1) for i in range(9)] + [(20, "my mail is john(at)site4567 ok", 2), (21, "my dog is 12345 days", 3), (22, None, 4)]
