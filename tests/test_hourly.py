@@ -6,9 +6,12 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
+
 from cohortrisk.plans import streams
 from cohortrisk.plans.streams_sql import HOURLY_RISK
 from cohortrisk.sources.tables import SYMPTOM_REQUESTS_SCHEMA
+from cohortrisk.streaming import hourly
 from tests.conftest import duck_rows, spark_rows
 
 NOON = dt.datetime(2020, 6, 1, 12, tzinfo=dt.timezone.utc)
@@ -39,3 +42,23 @@ def test_equals_sql(spark, sf001):
     columns, expected = duck_rows(sf001, HOURLY_RISK)
     found = streams.hourly_risk_stream(spark, sf001)
     assert found.columns == columns and spark_rows(found) == expected
+
+
+class Kept:
+    """State of one group, as Spark keeps it between batches."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_one_call_follows_many_requests():
+    """Made-up requests of three hours in two batches; the second moves one to an earlier hour and makes another high."""
+    hour, state = hourly.HOUR_MICROS, Kept()
+    batch = lambda *rows: pd.DataFrame(rows, columns=["request", "sent", "high"])
+    call = lambda *batches: [tuple(map(int, r)) for found in hourly._changes((0,), iter(batches), state) for r in found.itertuples(index=False)]
+    many = [(i, hour * (1 + i % 2) + i, 0) for i in range(1000)]
+    assert call(batch(*many[:600]), batch(*many[500:])) == [(1, 500, 0), (2, 500, 0)]
+    assert call(batch((7, 5, 0), (8, 9 * hour, 1))) == [(0, 1, 0), (1, 0, 1), (2, -1, 0)]
+    assert call(batch(*many)) == []
