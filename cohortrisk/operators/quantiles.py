@@ -22,20 +22,25 @@ def exact_quantiles(values: DataFrame, group: str, value: str, count: str, perce
 
     ``value`` is a whole number of at least 0 and occurs ``count`` times; several rows of
     one value add up. A null group is a group. ``values`` is read once for every
-    ``STEP_BITS`` bits of the largest value and twice more, so hand over a stored table.
+    ``STEP_BITS`` bits of the largest value and once more, so hand over a stored table.
     """
     largest = values.agg(F.max(value)).first()[0] or 0
-    totals = values.groupBy(group).agg(F.sum(count).alias("total"))
-    zero = F.lit(0).cast("long")
-    ranks = totals.select(group, F.explode(F.array(*map(F.lit, percents))).alias("percent"), "total")
-    found = ranks.select(group, "percent", F.expr("(total * percent + 99) div 100").alias("rank"), zero.alias("prefix"))
-    shift = -(-int(largest).bit_length() // STEP_BITS) * STEP_BITS
+    shift = max(0, int(largest).bit_length() - STEP_BITS)
     own = values.select(F.col(group).alias("_group"), F.col(value).alias("_value"), F.col(count).alias("_count"))
+
+    def holding(ranges: DataFrame) -> DataFrame:
+        """The range that holds each wanted rank, and the rank inside it."""
+        reached = F.sum("n").over(Window.partitionBy(group, "percent").orderBy("next"))
+        held = ranges.withColumn("before", reached - F.col("n")).where((F.col("before") < F.col("rank")) & (F.col("before") + F.col("n") >= F.col("rank")))
+        return materialize(held.select(group, "percent", (F.col("rank") - F.col("before")).alias("rank"), F.col("next").alias("prefix")), "quantile-ranges")
+
+    # All rows take part in the first step, so they are counted before the ranks join them.
+    counted = own.groupBy(F.col("_group").alias(group), F.shiftright("_value", shift).alias("next")).agg(F.sum("_count").alias("n"))
+    totals = counted.withColumn("total", F.sum("n").over(Window.partitionBy(group)))
+    ranks = totals.select(group, "next", "n", "total", F.explode(F.array(*map(F.lit, percents))).alias("percent"))
+    found = holding(ranks.withColumn("rank", F.expr("(total * percent + 99) div 100")))
     while shift:
         inside = F.col("_group").eqNullSafe(F.col(group)) & (F.shiftright("_value", shift) == F.col("prefix"))
-        shift -= STEP_BITS
-        ranges = own.join(found, inside).groupBy(group, "percent", "rank", F.shiftright("_value", shift).alias("next")).agg(F.sum("_count").alias("n"))
-        reached = F.sum("n").over(Window.partitionBy(group, "percent").orderBy("next"))
-        holding = ranges.withColumn("before", reached - F.col("n")).where((F.col("before") < F.col("rank")) & (F.col("before") + F.col("n") >= F.col("rank")))
-        found = materialize(holding.select(group, "percent", (F.col("rank") - F.col("before")).alias("rank"), F.col("next").alias("prefix")), "quantile-ranges")
+        shift = max(0, shift - STEP_BITS)
+        found = holding(own.join(found, inside).groupBy(group, "percent", "rank", F.shiftright("_value", shift).alias("next")).agg(F.sum("_count").alias("n")))
     return found.groupBy(group).agg(*(F.max(F.when(F.col("percent") == p, F.col("prefix"))).alias(f"p{p}") for p in percents))

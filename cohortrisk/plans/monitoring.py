@@ -96,9 +96,10 @@ def lab_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     out of the quantiles. Quantiles are values that occur.
     """
     micros = F.unix_micros("received_at") - F.unix_date("Test_date").cast("long") * 86_400_000_000
-    delays = read_records(spark, folder).where("Test_date IS NOT NULL").groupBy("lab_code", micros.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    # Hardly two delays are equal, so rows are counted by range of delays, never by delay.
+    delays = materialize(read_records(spark, folder).where("Test_date IS NOT NULL").select("lab_code", micros.alias("delay")), "lab-delays")
     both = F.explode(F.array(F.struct("lab_code", F.lit(False).alias("all_labs")), F.struct(F.lit(None).cast("string").alias("lab_code"), F.lit(True).alias("all_labs"))))
-    stored = materialize(delays.select(both.alias("of"), "delay", "n").groupBy("of", "delay").agg(F.sum("n").alias("n")), "lab-delays")
+    stored = delays.select(both.alias("of"), "delay", F.lit(1).cast("long").alias("n"))
     quantiles = exact_quantiles(stored.where("delay >= 0"), "of", "delay", "n", (50, 90, 99))
     early = F.coalesce(F.sum(F.when(F.col("delay") < 0, F.col("n"))), F.lit(0).cast("long"))
     labs = stored.groupBy(F.col("of").alias("lab")).agg(F.sum("n").alias("rows"), early.alias("clock_errors"))

@@ -127,3 +127,11 @@ def test_pattern_risk_drift(spark, tables):
 def test_current_cases(spark, tables):
     got = rows(monitoring.current_cases_job(spark, tables), "record_id", "Fever", "label", "lines", "revised")
     assert got == {(1, 0, 0, 3, True), (3, 1, 1, 2, True), (4, 0, 0, 2, False), (5, 0, 1, 1, False)}
+
+
+def test_turnaround_sends_no_single_delays_through_a_shuffle(spark, sf001, monkeypatch):
+    """Delays are nearly all different, so tables grouped by them are as large as the records."""
+    kept, write = [], monitoring.materialize
+    monkeypatch.setattr(monitoring, "materialize", lambda df, purpose: kept.append(df) or write(df, purpose))
+    monitoring.lab_turnaround(spark, sf001)
+    assert kept and all("Exchange" not in df._jdf.queryExecution().executedPlan().toString() for df in kept)
