@@ -125,6 +125,17 @@ def test_native_scoring_matches_numpy(spark, net8):
     assert np.allclose(ours, theirs, atol=1e-12)
 
 
+def test_network_scores_by_pattern_equal_those_by_row(spark):
+    """Every pattern of codes gets exactly what the network gives its row; repeated rows stay."""
+    shape = networks.shape_for(FEATURES)
+    net = network.FittedNetwork(shape, network.init_params(shape), tuple(FEATURES))
+    rows = [(i, *(i >> k & 1 for k in range(7)), i % 3) for i in range(300)] * 2
+    encoded = spark.createDataFrame(rows, "record_id int, " + ", ".join(f"{f} int" for f in FEATURES))
+    columns = ["record_id", "prediction", "p_positive"]
+    found, expected = (sorted(map(tuple, df.select(*columns).collect())) for df in (networks.score_codes(net, encoded), network.score_network(net, encoded)))
+    assert found == expected and len(found) == 600
+
+
 def test_seven_feature_network_ignores_sex(spark, sf001):
     net, _ = networks.trained_network(spark, sf001, networks.SEVEN_FEATURE_NETWORK)
     assert net.features == FEATURES_NO_SEX
