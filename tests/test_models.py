@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -206,3 +208,24 @@ def test_every_row_is_scored_once(spark, sf001, query, table):
     assert scored.select("p_positive").distinct().count() > 5
     if "message" in scored.columns:
         assert scored.select("prediction", "message").where("message IS NULL").isEmpty()
+
+
+def test_counted_forest_uses_all_of_billions_of_rows(spark):
+    """Made-up counts of 3 billion rows: all codes 0 with one positive in ten million, or all codes 1 with three in four."""
+    data = [(*[code] * len(FEATURES), label, n) for code, both in enumerate([(999_999_900, 100), (500_000_000, 1_500_000_000)]) for label, n in enumerate(both)]
+    counts = spark.createDataFrame(data, ", ".join(f"{f} int" for f in FEATURES) + ", label int, rows long")
+    model = forest.fit_counted_forest(counts, num_trees=12, max_depth=3)
+    found = {r.Fever: r.p_positive for r in forest.score_forest(model, counts.where("label = 1")).collect()}
+    assert found == {0: pytest.approx(1e-7, rel=0.15), 1: pytest.approx(0.75, abs=1e-4)}
+
+
+def test_counted_forest_agrees_with_a_forest_on_single_rows(spark, sf001):
+    parts = models.variant_parts(spark, sf001, models.MAIN_FOREST)
+    single = models.ForestVariant("single", models.random_parts, max_depth=5, num_trees=40)
+    a, b = (models.fit_variant(parts, replace(single, counted_above=n)) for n in (None, 0))
+    again = models.fit_variant(parts, replace(single, counted_above=0), max_rows=10)
+    rows = parts.groupBy(*FEATURES).count()
+    scores = [{tuple(r[f] for f in FEATURES): (r.p_positive, r["count"]) for r in models.score_model(m, rows).collect()} for m in (a, b, again)]
+    assert scores[1] == scores[2]
+    n = sum(c for _, c in scores[0].values())
+    assert sum(abs(p - scores[1][k][0]) * c for k, (p, c) in scores[0].items()) / n < 0.02
